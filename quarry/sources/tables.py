@@ -57,3 +57,20 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one project table from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A file-stream source path for ``path``, which may be a folder or a single file.
+
+    A file stream treats a plain path as the folder whose files arrive. A table
+    delivered as one Parquet file is named through a one-name glob
+    (``<parent>/{<file>}``), so the stream reads that file instead of taking it
+    as the base folder of a partitioned layout.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return f"{parent}/{{{name}}}"
+    return path

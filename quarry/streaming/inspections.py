@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import clean_grade, clean_id
 from quarry.operators.versioned import merge_latest, read_latest
-from quarry.sources.tables import SCHEMAS
+from quarry.sources.tables import SCHEMAS, stream_path
 
 CURRENT_COLUMNS = ["serial_number", "activity_date", "facility_id", "facility_name", "score",
                    "grade", "recorded_at"]
@@ -27,7 +27,7 @@ def upsert_inspections(spark: SparkSession, source: str, out: str,
     reader = spark.readStream.schema(SCHEMAS["inspections"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    cleaned = (reader.parquet(source)
+    cleaned = (reader.parquet(stream_path(spark, source))
                .withColumn("facility_id", clean_id("facility_id"))
                .withColumn("grade", clean_grade("grade"))
                .select(*CURRENT_COLUMNS))
