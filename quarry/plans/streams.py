@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.versioned import read_latest
+from quarry.plans import inspections
 from quarry.plans._common import output_dir
 from quarry.sources.tables import read_table, table_path
 from quarry.streaming import inspections as insp_stream
@@ -77,3 +78,7 @@ def inspections_stream_upsert(spark: SparkSession, data_dir: str, out: str | Non
                                           output_dir(spark, "inspections_stream_upsert", out))
 
 
+
+
+# The streamed upsert ends in exactly the current-version table.
+INSPECTIONS_STREAM_UPSERT_SQL = inspections.INSPECTIONS_CURRENT_SQL
