@@ -83,10 +83,29 @@ def char_ngrams(s: Column, n: int) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
+def ngram_text(c, fold: bool = False) -> Column:
+    """The normalised name with ASCII white space removed, as n-gram keys see it."""
+    return F.regexp_replace(normalize_name(c, fold), r"[ \t\n\r\x{0B}\x{0C}]", "")
+
+
+def ngram_key_of(text_col: str, n: int = 6, blank: str | None = BLANK_NGRAM_KEY) -> Column:
+    """Character n-gram key of a projected ``ngram_text`` column: distinct n-grams
+    sorted and concatenated; texts shorter than ``n`` get ``blank``.
+
+    Whole tables should project ``ngram_text`` first: the n-grams come from a
+    lambda per character position, which would otherwise normalise the name
+    again at every position.
+    """
+    s = F.col(text_col)
+    key = F.array_join(_sorted_distinct(char_ngrams(s, n)), "")
+    return F.when(F.char_length(s) >= n, key).otherwise(F.lit(blank))
+
+
 def ngram_key(c, n: int = 6, blank: str | None = BLANK_NGRAM_KEY, fold: bool = False) -> Column:
     """Character n-gram key: ASCII white space removed, distinct n-grams sorted and
-    concatenated. Names shorter than ``n`` get ``blank`` (null when ``blank`` is None)."""
-    s = F.regexp_replace(normalize_name(c, fold), r"[ \t\n\r\x{0B}\x{0C}]", "")
+    concatenated. Names shorter than ``n`` get ``blank`` (null when ``blank`` is None).
+    A one-expression form for small inputs; see ``ngram_key_of``."""
+    s = ngram_text(c, fold)
     key = F.array_join(_sorted_distinct(char_ngrams(s, n)), "")
     return F.when(F.char_length(s) >= n, key).otherwise(F.lit(blank))
 
@@ -111,13 +130,7 @@ def code_points(c) -> Column:
     )
 
 
-def rolling_signature(c, n: int = 60) -> Column:
-    """Order-sensitive signature of a non-empty string: ``n`` folded character hashes.
-
-    Exact big-integer semantics: the power of two is reduced through Fermat's
-    little theorem, so every intermediate fits a long.
-    """
-    codes = code_points(c)
+def _signature(codes: Column, n: int) -> Column:
     table = _pow2_table()
 
     def h(code: Column, i: Column) -> Column:
@@ -135,5 +148,24 @@ def rolling_signature(c, n: int = 60) -> Column:
             ) + 1,
         )
 
-    return F.when(F.char_length(_col(c)) > 0,
-                  F.transform(F.sequence(F.lit(1), F.lit(n)).cast("array<long>"), sig_i))
+    return F.transform(F.sequence(F.lit(1), F.lit(n)).cast("array<long>"), sig_i)
+
+
+def rolling_signature_codes(codes_col: str, n: int = 60) -> Column:
+    """Order-sensitive signature from a projected, non-empty ``code_points`` column.
+
+    Exact big-integer semantics: the power of two is reduced through Fermat's
+    little theorem, so every intermediate fits a long. Each of the ``n`` values
+    folds the codes in a lambda, so the codes must be a column, not an
+    expression that would be recomputed per value.
+    """
+    return _signature(F.col(codes_col), n)
+
+
+def rolling_signature(c, n: int = 60) -> Column:
+    """Order-sensitive signature of a non-empty string: ``n`` folded character hashes.
+
+    A one-expression form for small inputs; whole tables project ``code_points``
+    and use ``rolling_signature_codes``.
+    """
+    return F.when(F.char_length(_col(c)) > 0, _signature(code_points(c), n))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import hashing
 from quarry.operators.pairs import pairs_within_groups
+from quarry.session import shared_dir
 
 FAMILIES = {"linear100": hashing.linear100_terms, "universal": hashing.universal_terms}
 
@@ -89,9 +90,19 @@ def neighbor_predictions(ratings: DataFrame, neighbors: DataFrame) -> DataFrame:
 WORD_SEPARATOR = r"(?U)[\s\x{1C}-\x{1F}]+"
 
 
-def word_shingles(text_col: str, width: int = 3):
-    """Distinct ``width``-word shingles of a lower-cased text (empty under ``width`` words)."""
-    words = F.array_remove(F.split(F.lower(F.col(text_col)), WORD_SEPARATOR), "")
+def text_words(text_col: str):
+    """The lower-cased words of a text, split on white space."""
+    return F.array_remove(F.split(F.lower(F.col(text_col)), WORD_SEPARATOR), "")
+
+
+def word_shingles(words_col: str, width: int = 3):
+    """Distinct ``width``-word shingles of a word array (empty under ``width`` words).
+
+    ``words_col`` must name a projected column, not the splitting expression:
+    the shingles are built by a lambda per word position, and an expression in
+    its place would be split again for every position.
+    """
+    words = F.col(words_col)
     last = F.size(words) - width + 1
     return F.when(last >= 1, F.array_distinct(F.transform(
         F.sequence(F.lit(1), last), lambda i: F.array_join(F.slice(words, i, width), " "))
@@ -106,10 +117,19 @@ def text_near_duplicates(df: DataFrame, id_col: str, text_col: str, threshold: f
     a candidate probability of 0.9996 at J = 0.8); every candidate is verified with
     the exact Jaccard of its shingle sets, so no pair below the threshold survives.
     """
-    sh = df.select(id_col, word_shingles(text_col, width).alias("_sh")).filter(F.size("_sh") > 0)
+    # A text has shingles exactly when it has ``width`` words; filtering on the
+    # words keeps the shingle lambda out of the pushed-down predicate.
+    words = df.select(id_col, text_words(text_col).alias("_w")).filter(F.size("_w") >= width)
+    # The shingle sets are written once to the checkpoint folder: they feed the
+    # signatures and the exact scoring, and exploding an array that a lambda
+    # builds in the same code-generated stage is far slower than reading it back.
+    shared_dir(df.sparkSession)
+    sh = words.select(id_col, word_shingles("_w", width).alias("_sh")).checkpoint(eager=True)
     exploded = sh.select(id_col, F.explode("_sh").alias("_s")).select(
         id_col, F.xxhash64("_s").alias("_h"))
-    sigs = minhash_signatures(exploded, id_col, "_h", bands * rows, "universal")
+    # Signatures are small (bands * rows ints per text) and feed both sides of
+    # the bucket self-join, so they too are computed once.
+    sigs = minhash_signatures(exploded, id_col, "_h", bands * rows, "universal").checkpoint(eager=True)
     cands = candidate_pairs(band_buckets(sigs, id_col, bands, rows), id_col, "_a", "_b")
     left = sh.select(F.col(id_col).alias("_a"), F.col("_sh").alias("_sa"))
     right = sh.select(F.col(id_col).alias("_b"), F.col("_sh").alias("_sb"))

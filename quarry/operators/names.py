@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.names import rolling_signature
+from quarry.functions.names import code_points, rolling_signature_codes
 from quarry.operators.lsh import band_buckets
 from quarry.operators.pairs import pairs_within_groups
 
@@ -72,7 +72,8 @@ def cluster_lines(clusters: DataFrame) -> DataFrame:
 def key_signatures(keyed: DataFrame, n: int = 60) -> DataFrame:
     """(key, signature) for each distinct non-empty key."""
     keys = keyed.select("key").filter(F.length("key") > 0).distinct()
-    return keys.select("key", rolling_signature(F.col("key"), n).alias("signature"))
+    codes = keys.select("key", code_points("key").alias("_codes"))
+    return codes.select("key", rolling_signature_codes("_codes", n).alias("signature"))
 
 
 def similar_names(keyed: DataFrame, bands: int = 20, rows: int = 3) -> DataFrame:

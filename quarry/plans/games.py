@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.names import ngram_key, token_key
+from quarry.functions.names import ngram_key_of, ngram_text, token_key
 from quarry.operators import names as ops
 from quarry.operators.lsh import text_near_duplicates
 from quarry.plans._common import materialize, output_dir
@@ -28,7 +28,8 @@ def _token_keyed(spark, data_dir) -> DataFrame:
 
 
 def _ngram_keyed(spark, data_dir, n: int = 6) -> DataFrame:
-    return ops.key_names(_names(spark, data_dir), ngram_key("name", n))
+    squeezed = _names(spark, data_dir).select("name", ngram_text("name").alias("_text"))
+    return ops.key_names(squeezed, ngram_key_of("_text", n))
 
 
 def game_ngram_keys(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
