@@ -44,17 +44,22 @@ def pair_jaccard(pairs: DataFrame, members: DataFrame, a: str, b: str, id_col: s
     """Exact Jaccard x 100 of the item sets of each pair, by joins only.
 
     ``members`` holds distinct (id, item). The intersection is counted by
-    joining the pair to a's items and then to b's items on the item, so no set
-    is ever gathered into one row.
+    joining each pair to the items of its smaller set and then to the larger
+    set on the item, so no set is ever gathered into one row and the expanded
+    rows number the sum of the smaller set sizes.
     """
     sizes = members.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
-    ma = members.select(F.col(id_col).alias(a), F.col(item_col).alias("_item"))
-    mb = members.select(F.col(id_col).alias(b), F.col(item_col).alias("_item"))
-    inter = (pairs.select(a, b).join(ma, a).join(mb, [b, "_item"])
-             .groupBy(a, b).agg(F.count(F.lit(1)).alias("_i")))
     sa = sizes.select(F.col(id_col).alias(a), F.col("_n").alias("_na"))
     sb = sizes.select(F.col(id_col).alias(b), F.col("_n").alias("_nb"))
-    scored = (pairs.select(a, b).join(inter, [a, b], "left").join(sa, a).join(sb, b)
+    a_smaller = F.col("_na") <= F.col("_nb")
+    sized = (pairs.select(a, b).join(sa, a).join(sb, b)
+             .withColumn("_small", F.when(a_smaller, F.col(a)).otherwise(F.col(b)))
+             .withColumn("_large", F.when(a_smaller, F.col(b)).otherwise(F.col(a))))
+    ms = members.select(F.col(id_col).alias("_small"), F.col(item_col).alias("_item"))
+    ml = members.select(F.col(id_col).alias("_large"), F.col(item_col).alias("_item"))
+    inter = (sized.select(a, b, "_small", "_large").join(ms, "_small").join(ml, ["_large", "_item"])
+             .groupBy(a, b).agg(F.count(F.lit(1)).alias("_i")))
+    scored = (sized.join(inter, [a, b], "left")
               .withColumn("_i", F.coalesce("_i", F.lit(0))))
     union = F.col("_na") + F.col("_nb") - F.col("_i")
     return scored.select(a, b, (F.col("_i") * 100.0 / union).alias("jaccard"))
