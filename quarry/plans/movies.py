@@ -209,7 +209,7 @@ def candidate_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lsh.candidate_pairs(user_lsh_buckets(spark, data_dir), "user_id", "user_a", "user_b")
 
 
-# Shared CTEs of the LSH reference SQL: rated sets, fixed-family signature
+# Shared CTEs of the LSH result SQL: rated sets, fixed-family signature
 # values, band keys, candidate pairs, exact Jaccard and top-3 neighbours.
 _LSH_SETS = """
 s AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE rating IS NOT NULL),

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL evaluated by DuckDB over the same tables."""
+"""Compare a Spark result with SQL stating the result, evaluated by DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Graph jobs against small exact cases, reference SQL and brute-force Python."""
+"""Graph jobs against small exact cases, result SQL and brute-force Python."""
 
 from __future__ import annotations
 

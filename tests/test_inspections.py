@@ -1,4 +1,4 @@
-"""Inspection and violation jobs against reference SQL, plus small exact cases."""
+"""Inspection and violation jobs against result SQL, plus small exact cases."""
 
 from __future__ import annotations
 

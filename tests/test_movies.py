@@ -1,4 +1,4 @@
-"""Movie-rating jobs against reference SQL, brute-force Python and small exact cases."""
+"""Movie-rating jobs against result SQL, brute-force Python and small exact cases."""
 
 from __future__ import annotations
 
