@@ -52,9 +52,13 @@ def pair_jaccard(pairs: DataFrame, members: DataFrame, a: str, b: str, id_col: s
     sa = sizes.select(F.col(id_col).alias(a), F.col("_n").alias("_na"))
     sb = sizes.select(F.col(id_col).alias(b), F.col("_n").alias("_nb"))
     a_smaller = F.col("_na") <= F.col("_nb")
+    # The sized pairs feed both the intersection and the final join; they hold
+    # a few longs per pair, so they are computed once into the checkpoint folder.
+    shared_dir(pairs.sparkSession)
     sized = (pairs.select(a, b).join(sa, a).join(sb, b)
              .withColumn("_small", F.when(a_smaller, F.col(a)).otherwise(F.col(b)))
-             .withColumn("_large", F.when(a_smaller, F.col(b)).otherwise(F.col(a))))
+             .withColumn("_large", F.when(a_smaller, F.col(b)).otherwise(F.col(a)))
+             .checkpoint(eager=True))
     ms = members.select(F.col(id_col).alias("_small"), F.col(item_col).alias("_item"))
     ml = members.select(F.col(id_col).alias("_large"), F.col(item_col).alias("_item"))
     inter = (sized.select(a, b, "_small", "_large").join(ms, "_small").join(ml, ["_large", "_item"])
