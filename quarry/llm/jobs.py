@@ -5,11 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import simhash
+from quarry.llm import packing, simhash, tokens
 from quarry.llm.common import read
+from quarry.session import run_dir
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal and its near-duplicate component."""
     found = simhash.near_duplicates(read(spark, data_dir, "documents"), width=3, max_distance=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_file_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the documents' token files, read them back and digest each document's ids."""
+    files = tokens.write_token_files(read(spark, data_dir, "documents"), run_dir(spark, "token_files"),
+                                     tokens.tokenizer_spec(tokenizer))
+    return tokens.read_token_files(files).select(
+        F.col("id").alias("doc_id"), "start",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Place every document's tokens in sequences of at most 1024."""
+    pieces = packing.document_pieces(read(spark, data_dir, "documents"), tokens.tokenizer_spec(tokenizer))
+    return packing.pack(pieces).withColumnRenamed("id", "doc_id")
