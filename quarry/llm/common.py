@@ -34,3 +34,16 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> Data
     """The rows of ``docs`` whose id is not in the one-column frame ``ids``; null ids stay."""
     gone = broadcast_if_small(ids.toDF("_gone"))
     return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(text, label 0 or 1) of at most ``max_rows`` labelled documents, chosen by a hash of the id.
+
+    The labels are chosen before the join, so that no text is shuffled to choose them.
+    Null labels are left out, and only a label of 1 gives 1.
+    """
+    chosen = (labels.select(F.col(id_col).alias("_id"), (F.col(label_col) == 1).cast("int").alias("label"))
+              .filter("label is not null").orderBy(F.xxhash64("_id"), "_id", "label").limit(max_rows))
+    return (docs.select(F.col(id_col).alias("_own"), F.col(text_col).cast("string").alias("text"))
+            .join(F.broadcast(chosen), F.col("_own") == F.col("_id")).select("text", "label"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import packing, simhash, tokens
+from quarry.llm import decontaminate, lines, packing, quality, simhash, tokens, toxicity
 from quarry.llm.common import read
 from quarry.session import run_dir
 
@@ -29,3 +29,36 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """Place every document's tokens in sequences of at most 1024."""
     pieces = packing.document_pieces(read(spark, data_dir, "documents"), tokens.tokenizer_spec(tokenizer))
     return packing.pack(pieces).withColumnRenamed("id", "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels.
+
+    ``held_out`` marks the third whose labels the model never sees.
+    """
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    docs = read(spark, data_dir, "documents")
+    model = toxicity.fit(docs, read(spark, data_dir, "labels").filter(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, its text's evidence and the rate of its section.
+
+    The languages of a source are its sections.
+    """
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    scored = quality.score(docs, read(spark, data_dir, "labels"), docs["source"], docs["lang"])
+    return scored.select("doc_id", "_quality.*").withColumn("keep", F.col("quality") >= 0.5)
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that its source repeats on many pages."""
+    docs = read(spark, data_dir, "documents")
+    return lines.remove_boilerplate(docs, docs["source"]).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents contain, with the words that hold them."""
+    return decontaminate.contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
