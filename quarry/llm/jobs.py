@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, lines, packing, quality, simhash, tokens, toxicity
+from quarry.llm import (
+    decontaminate,
+    lines,
+    packing,
+    quality,
+    simhash,
+    tokens,
+    toxicity,
+    warc,
+    wrappers,
+)
 from quarry.llm.common import read
 from quarry.session import run_dir
 
@@ -62,3 +72,20 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents contain, with the words that hold them."""
     return decontaminate.contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, found by its host's wrapper."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = wrappers.extract_text(pages, F.lower(F.regexp_extract("url", "^[^:/?#]+://([^/?#]*)", 1)))
+    return found.select("page_id", "url", F.col("_text").alias("text"), F.length("_text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to WARC archives, read them back and describe each record."""
+    records = warc.payload_records(read(spark, data_dir, "pages"))
+    archives = warc.write_archives(warc.payload_chunks(records), run_dir(spark, "archives"))
+    last = F.max_by(F.struct("id", "bytes", "digest", "record_type", "refers_to"), "chunk")
+    return (warc.read_archives(archives).groupBy("path", "record").agg(last.alias("r")).select(
+        F.col("r.id").alias("page_id"), F.col("r.bytes").alias("payload_bytes"),
+        F.col("r.digest").alias("payload_digest"), "r.record_type", "r.refers_to"))
