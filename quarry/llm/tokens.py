@@ -14,7 +14,8 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from quarry.llm.common import checkpoint
 
 END_ID = 2
 NO_ID = -(1 << 63)
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
 
 # How byte-level BPE splits a text, and the characters that stand for its bytes.
 PATTERN = regex.compile(
@@ -48,6 +49,12 @@ def tokenizer_spec(path: str | None = None) -> str:
         return f.read()
 
 
+def _cut(ids: bytes, ends: np.ndarray) -> Iterator[bytes]:
+    """``ids`` in slices that end after so many ids."""
+    places = (np.asarray(ends, np.int64) * 4).tolist()
+    return map(ids.__getitem__, map(slice, [0, *places[:-1]], places))
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, each new word only once.
 
@@ -76,51 +83,54 @@ class Encoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _learn_parts(self, unknown: list[str]) -> None:
+        found = self.parts_only.encode(
+            [p.encode().decode("latin-1").translate(BYTE_CHARS) for p in unknown],
+            is_pretokenized=True, add_special_tokens=False)
+        ends = np.searchsorted(np.array(found.word_ids), np.arange(len(unknown)), "right")
+        self.parts.update(zip(unknown, _cut(np.array(found.ids, "<u4").tobytes(), ends), strict=True))
+
     def _learn(self, new: list[str]) -> None:
         """Ids of words; a word that starts a text is written with a space before it."""
-        split = [(w, PATTERN.findall(w[1:])) for w in new if w[0] == " "]
+        first = [w for w in new if w[0] == " "]
         later = [w for w in new if w[0] != " "]
-        groups: list[list[str]] = []
-        for part in PATTERN.findall(" " + " ".join(later)) if later else []:
-            if part[0] == " ":
-                groups.append([part])
-            else:
-                groups[-1].append(part)
-        split += zip(later, groups, strict=True)
+        # Each later word starts at the only space it has.
+        parts = PATTERN.findall(" " + " ".join(later)) if later else []
+        starts = [i for i, part in enumerate(parts) if part[0] == " "]
+        for word in first:
+            starts.append(len(parts))
+            parts += PATTERN.findall(word[1:])
         if len(self.parts) > CACHED_WORDS:
             self.parts.clear()
-        unknown = list({p for _, parts in split for p in parts}.difference(self.parts))
+        unknown = list(set(parts).difference(self.parts))
         if unknown:
-            found = self.parts_only.encode(
-                [p.encode().decode("latin-1").translate(BYTE_CHARS) for p in unknown],
-                is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = np.searchsorted(np.array(found.word_ids), np.arange(len(unknown)), "right") * 4
-            for part, a, b in zip(unknown, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
-                self.parts[part] = ids[a:b]
-        for word, parts in split:
-            self.words[word] = b"".join(map(self.parts.__getitem__, parts))
+            self._learn_parts(unknown)
+        ids = list(map(self.parts.__getitem__, parts))
+        before = np.concatenate(([0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))))) // 4
+        ends = before[np.array([*starts[1:], len(parts)], np.int64)] if starts else []
+        self.words.update(zip(later + first, _cut(b"".join(ids), ends), strict=True))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null is an empty text."""
         texts = [t or "" for t in texts]
         if not self.by_word:
             return [self._whole(t) for t in texts]
-        split = [(" " + t).split(" ")[1:] for t in texts]
-        for words in split:
-            words[0] = " " + words[0]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
+        split, found, gaps = [t.split(" ") for t in texts], [], []
         new: set[str] = set()
         for words in split:
-            new.update(filterfalse(self.words.__contains__, words))
+            words[0] = " " + words[0]
+            ids = list(map(self.words.get, words))
+            found.append(ids)
+            gaps.append(list(compress(range(len(ids)), map(not_, ids))))
+            new.update(map(words.__getitem__, gaps[-1]))
         self._learn([w for w in new if w and (w[0] == " " or not w[0].isspace())])
         out = []
-        for text, words in zip(texts, split, strict=True):
-            try:
-                out.append(b"".join(map(self.words.__getitem__, words)))
-            except KeyError:
-                out.append(self._whole(text))
+        for text, words, ids, gap in zip(texts, split, found, gaps, strict=True):
+            for i in gap:
+                ids[i] = self.words.get(words[i])
+            out.append(self._whole(text) if gap and None in ids else b"".join(ids))
         return out
 
 
@@ -154,7 +164,7 @@ def _checksum(data: bytes) -> int:
 
 def _write_file(out: pa.NativeFile, documents: Iterable[tuple[int | None, bytes]], id_bytes: int) -> tuple[int, int]:
     """Write the frames and the two tables; returns the numbers of documents and ids."""
-    compressor = zstandard.ZstdCompressor(level=3)
+    compressor = zstandard.ZstdCompressor(level=1)
     names, entries, total = [], [], 0
     for name, ids in documents:
         total += len(ids) // 4

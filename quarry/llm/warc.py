@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import checkpoint
+from quarry.llm.common import broadcast_if_small, checkpoint
 
 CHUNK = 1 << 20
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -37,20 +37,21 @@ def payload_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
     copies = (rows.filter(F.col("bytes") >= min_revisit).groupBy("digest")
               .agg(F.max("id").alias("last"), F.count(F.lit(1)).alias("n")).filter("n > 1")
               .select(F.col("digest").alias("_digest"), "last"))
+    copies = broadcast_if_small(checkpoint(copies))
     return (rows.join(copies, F.col("digest") == F.col("_digest"), "left")
             .withColumn("refers_to", F.when(F.col("id") < F.col("last"), F.col("last")))
             .drop("_digest", "last"))
 
 
 def payload_chunks(records: DataFrame, size: int = CHUNK) -> DataFrame:
-    """The payloads as rows of at most ``size`` bytes, numbered from 0; ``copy`` tells records apart.
+    """The payloads as rows of at most ``size`` bytes, numbered from 0.
 
-    Revisits have one empty chunk: their payload is in the record they refer to.
+    The chunks of a record stay in one partition, one after another. Revisits have one empty chunk: their payload is in the record they refer to.
     """
     n = F.when(F.col("refers_to").isNotNull(), 0).otherwise(F.expr(f"greatest(0, (bytes - 1) div {size})"))
-    rows = records.withColumn("copy", F.monotonically_increasing_id()).withColumn("chunk", F.explode(F.sequence(F.lit(0), n.cast("int"))))
+    rows = records.withColumn("chunk", F.explode(F.sequence(F.lit(0), n.cast("int"))))
     data = F.when(F.col("refers_to").isNull(), F.substring(F.col("payload"), F.col("chunk") * size + 1, F.lit(size)))
-    return rows.select("id", "url", "digest", "bytes", "refers_to", "copy", "chunk",
+    return rows.select("id", "url", "digest", "bytes", "refers_to", "chunk",
                        F.coalesce(data, F.lit(b"")).alias("data"))
 
 
@@ -75,6 +76,7 @@ def _head(row: dict) -> bytes:
 def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
     """Write gzip archives below ``folder`` and return their (path string, records long).
 
+    ``chunks`` come as ``payload_chunks`` leaves them, each record's together in order.
     A task writes one archive, one gzip member a record, and holds one chunk at a
     time. An archive takes its name when it is complete, so a repeated task replaces it.
     """
@@ -104,8 +106,7 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
         else:
             store.delete_file(draft)
 
-    placed = chunks.repartition("copy").sortWithinPartitions("copy", "chunk")
-    return checkpoint(placed.mapInArrow(run, "path string, records long"))
+    return checkpoint(chunks.mapInArrow(run, "path string, records long"))
 
 
 def record_chunks(stream, size: int = CHUNK) -> Iterator[dict]:
