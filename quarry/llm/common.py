@@ -9,6 +9,7 @@ from quarry.session import shared_dir
 from quarry.sources.tables import table_path
 
 BROADCAST_ROWS = 500_000
+TEXT_BATCH_ROWS = 1000
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +23,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def text_batches(df: DataFrame) -> DataFrame:
+    """``df``, after making the session hand rows to Python at most 1000 at a time.
+
+    Spark's default of 10,000 rows takes tens of megabytes of text in each worker.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= TEXT_BATCH_ROWS:
+        conf.set(key, str(TEXT_BATCH_ROWS))
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df``, marked for broadcast when a count shows at most ``max_rows`` narrow rows.
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.common import text_batches
 from quarry.llm.tokens import text_slices
 
 WORD = re.compile(r"[^\W_]+")
@@ -123,7 +124,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     repeated documents each time.
     """
     spark = docs.sparkSession
-    texts = docs.select(id_col, F.col(text_col).cast("string"))
+    texts = text_batches(docs).select(id_col, F.col(text_col).cast("string"))
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("text")).distinct()
     blocks = max(1, -(-items.count() // block_items))
     kind, item_kind = texts.schema[0].dataType.simpleString(), items.schema[0].dataType.simpleString()

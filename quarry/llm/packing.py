@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import checkpoint
+from quarry.llm.common import checkpoint, text_batches
 from quarry.llm.tokens import END_ID, encoder, text_slices
 
 Bin = tuple[int, ...]
@@ -50,7 +50,7 @@ def document_pieces(docs: DataFrame, spec: str, size: int = 1024, id_col: str =
                     ["id", "piece", "start", "length", "ids_crc32"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(
+    return text_batches(docs).select(id_col, F.col(text_col).cast("string")).mapInArrow(
         run, f"id {kind}, piece int, start long, length long, ids_crc32 long")
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import broadcast_if_small, checkpoint, labelled_sample
+from quarry.llm.common import broadcast_if_small, checkpoint, labelled_sample, text_batches
 
 SYMBOLS = b"!\"#$%&*+/<=>?@[\\]^_`{|}~"
 CAPITALS = bytes(range(65, 91))
@@ -138,7 +138,7 @@ def score(docs: DataFrame, labels: DataFrame, site: Column, section: Column,
     text added to the log odds of its section. An empty or null text is judged as a
     text without words.
     """
-    evidence = fit_evidence(docs, labels, text_col=text_col)
+    evidence = fit_evidence(text_batches(docs), labels, text_col=text_col)
     rates = broadcast_if_small(checkpoint(section_rates(docs, evidence, site, section, text_col)).toDF(
         "_site", "_section", "_rate"))
     joined = (docs.withColumn("_evidence", evidence.column(F.col(text_col)))

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import checkpoint
+from quarry.llm.common import checkpoint, text_batches
 from quarry.llm.components import connected_components
 
 BITS = 64
@@ -53,7 +53,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 [batch.column(0), pa.array(values, pa.int64())], ["id", "fingerprint"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(
+    return text_batches(docs).select(id_col, F.col(text_col).cast("string")).mapInArrow(
         run, f"id {kind}, fingerprint long")
 
 

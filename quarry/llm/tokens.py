@@ -28,11 +28,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.common import checkpoint
+from quarry.llm.common import checkpoint, text_batches
 
 END_ID = 2
 NO_ID = -(1 << 63)
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 # How byte-level BPE splits a text, and the characters that stand for its bytes.
 PATTERN = regex.compile(
@@ -253,7 +253,7 @@ def write_token_files(docs: DataFrame, folder: str, spec: str, id_col: str = "do
         else:
             store.delete_file(draft)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = text_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     files = checkpoint(rows.repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(
         run, "file int, path string, documents long, tokens long"))
     # One row per file: this window is as short as the list of files.

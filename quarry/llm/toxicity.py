@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import labelled_sample
+from quarry.llm.common import labelled_sample, text_batches
 from quarry.llm.tokens import text_slices
 
 SLOTS = 1 << 20
@@ -133,5 +133,5 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], id_col:
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(chance)], ["id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(
+    return text_batches(docs).select(id_col, F.col(text_col).cast("string")).mapInArrow(
         run, f"id {kind}, score double").withColumnRenamed("id", id_col)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import broadcast_if_small, checkpoint
+from quarry.llm.common import broadcast_if_small, checkpoint, text_batches
 from quarry.llm.tokens import text_slices
 
 TOKEN = re.compile(
@@ -268,7 +268,7 @@ def infer_wrappers(pages: DataFrame, host: Column, html_col: str = "html", held_
             table.schema.get_field_index("wrapper"), "wrapper", pa.array([json.dumps(merged)]))
 
     schema = "host string, wrapper string"
-    found = pages.select(host.cast("string").alias("host"), F.col(html_col).cast("string")).mapInArrow(infer, schema)
+    found = text_batches(pages).select(host.cast("string").alias("host"), F.col(html_col).cast("string")).mapInArrow(infer, schema)
     part = F.pmod(F.xxhash64("wrapper"), F.lit(32)).cast("int")
     found = (found.withColumn("part", part).groupBy("host", "part").applyInArrow(merge, f"{schema}, part int")
              .drop("part").groupBy("host").applyInArrow(merge, schema))
