@@ -103,8 +103,8 @@ class Encoder:
         if len(self.parts) > CACHED_WORDS:
             self.parts.clear()
         unknown = list(set(parts).difference(self.parts))
-        if unknown:
-            self._learn_parts(unknown)
+        for i in range(0, len(unknown), 5000):
+            self._learn_parts(unknown[i:i + 5000])
         ids = list(map(self.parts.__getitem__, parts))
         before = np.concatenate(([0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))))) // 4
         ends = before[np.array([*starts[1:], len(parts)], np.int64)] if starts else []
@@ -140,7 +140,7 @@ def encoder(spec: str) -> Encoder:
     return Encoder(spec)
 
 
-def text_slices(batch: pa.RecordBatch, column: int = 1, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: int = 1, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices of about ``size`` bytes of text, so that few texts are copied at once."""
     lengths = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in batch.column(column)])
     start = 0
@@ -149,6 +149,7 @@ def text_slices(batch: pa.RecordBatch, column: int = 1, size: int = 1 << 22) ->
         end = max(start + 1, int(np.searchsorted(lengths, done + size, "right")))
         yield batch.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()
 
 
 # ------------------------------------------------------------------------ files
