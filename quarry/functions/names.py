@@ -7,6 +7,9 @@ JVM on every partition with no Python in the loop.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,33 +23,16 @@ TOKEN_SEPARATOR = r"\p{Z}+"
 # Key shared by all names too short to hold one n-gram.
 BLANK_NGRAM_KEY = "(blank)"
 
-# Accent folding: accented Latin letters (U+00C0-U+017F), upper and lower case,
-# and the plain lower-case letter each one folds to. Letters not listed (such as
-# Æ, Œ, Þ and ß) are kept.
-ACCENT_FOLDS = {
-    "a": "ÀÁÂÃÄÅàáâãäåĀāĂăĄą",
-    "c": "ÇçĆćĈĉĊċČč",
-    "d": "ÐðĎďĐđ",
-    "e": "ÈÉÊËèéêëĒēĔĕĖėĘęĚě",
-    "g": "ĜĝĞğĠġĢģ",
-    "h": "ĤĥĦħ",
-    "i": "ÌÍÎÏìíîïĨĩĪīĬĭĮįİı",
-    "j": "Ĵĵ",
-    "k": "Ķķĸ",
-    "l": "ĹĺĻļĽľĿŀŁł",
-    "n": "ÑñŃńŅņŇňŉŊŋ",
-    "o": "ÒÓÔÕÖØòóôõöøŌōŎŏŐő",
-    "r": "ŔŕŖŗŘř",
-    "s": "ŚśŜŝŞşŠšſ",
-    "t": "ŢţŤťŦŧ",
-    "u": "ÙÚÛÜùúûüŨũŪūŬŭŮůŰűŲų",
-    "w": "Ŵŵ",
-    "y": "ÝýÿŶŷŸ",
-    "z": "ŹźŻżŽž",
-}
-
-_FOLD_FROM = "".join(ACCENT_FOLDS.values())
-_FOLD_TO = "".join(letter * len(chars) for letter, chars in ACCENT_FOLDS.items())
+_ACCENTED = re.compile(r"LATIN (?:CAPITAL|SMALL) LETTER ([A-Z]) WITH ")
+
+
+def _accent_folds() -> dict[str, str]:
+    """Accented Latin letters and the plain lower-case letter in their Unicode name."""
+    names = ((chr(code), unicodedata.name(chr(code), "")) for code in range(0xC0, 0x1F00))
+    return {char: found[1].lower() for char, name in names if (found := _ACCENTED.match(name))}
+
+
+_FOLDS = _accent_folds()
 
 
 def _col(c) -> Column:
@@ -54,8 +40,8 @@ def _col(c) -> Column:
 
 
 def fold_accents(c) -> Column:
-    """Replace listed accented Latin letters with their plain lower-case letter."""
-    return F.translate(_col(c), _FOLD_FROM, _FOLD_TO)
+    """Replace accented Latin letters with their plain lower-case letter."""
+    return F.translate(_col(c), "".join(_FOLDS), "".join(_FOLDS.values()))
 
 
 def normalize_name(c, fold: bool = False) -> Column:

@@ -133,7 +133,7 @@ def adjacency(edges: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("y")).alias("neighbors"), F.count(F.lit(1)).alias("degree"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(person, component, size): component = smallest vertex of its component.
 
     Min-label propagation with pointer jumping: each round every vertex takes
@@ -144,7 +144,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     adj = _checkpoint(both_directions(edges))
     labels = _checkpoint(adj.groupBy(F.col("x").alias("person"))
                          .agg(F.least(F.min("y"), F.first("x")).alias("label")))
-    for _ in range(max_rounds):
+    while True:
         nbr = (adj.join(labels.withColumnRenamed("person", "y"), "y")
                .groupBy(F.col("x").alias("person")).agg(F.min("label").alias("_nl")))
         step = labels.join(nbr, "person").select(

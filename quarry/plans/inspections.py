@@ -17,7 +17,7 @@ from quarry.operators import profile
 from quarry.operators.cleaning import clean_grade, clean_id, split_valid, tag_reasons
 from quarry.operators.versioned import latest_per_key, merge_latest, read_latest
 from quarry.plans._common import materialize, output_dir
-from quarry.sources.sinks import write_report, write_table
+from quarry.sources.sinks import write_report, write_table, write_table_once
 from quarry.sources.tables import TABLES, read_table
 
 CLEAN_COLUMNS = ["serial_number", "activity_date", "facility_id", "facility_name", "score",
@@ -207,7 +207,7 @@ def ingest_inspections(spark: SparkSession, data_dir: str, out: str | None = Non
     """Validate scores, quarantine failures with a reason, write the distinct clean rows.
 
     Writes ``<out>/clean`` and ``<out>/quarantine``; both are deterministic, so a
-    rerun into a new folder after a stop produces the same tables.
+    rerun after a stop, into the same folder or a new one, gives the same tables.
     """
     out = output_dir(spark, "ingest_inspections", out)
     tagged = tag_reasons(_inspections(spark, data_dir), [
@@ -216,8 +216,8 @@ def ingest_inspections(spark: SparkSession, data_dir: str, out: str | None = Non
     ])
     valid, bad = split_valid(tagged)
     clean = _cleaned_inspections(valid).select(*CLEAN_COLUMNS).distinct()
-    write_table(bad.distinct(), os.path.join(out, "quarantine"))
-    write_table(clean, os.path.join(out, "clean"))
+    write_table_once(bad.distinct(), os.path.join(out, "quarantine"))
+    write_table_once(clean, os.path.join(out, "clean"))
     return spark.read.parquet(os.path.join(out, "clean"))
 
 

@@ -36,13 +36,17 @@ def write_report(df: DataFrame, path: str, line: Column, order_by: list,
 
 def write_csv(df: DataFrame, path: str, order_by: list | None = None,
               header_names: dict[str, str] | None = None) -> None:
-    """Sorted header CSV; ``header_names`` renames columns in the header only."""
+    """Sorted header CSV; ``header_names`` renames columns in the header only.
+
+    Quotes are doubled and padding spaces stay, so ``read_csv`` gives the same texts.
+    """
     out = df
     if order_by:
         out = out.orderBy(*order_by)
     if header_names:
         out = out.select(*[F.col(c).alias(header_names.get(c, c)) for c in df.columns])
-    out.write.mode("errorifexists").option("header", True).csv(path)
+    (out.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -53,6 +57,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
+def write_table_once(df: DataFrame, path: str) -> None:
+    """Parquet table at ``path``, unless an earlier run completed it.
+
+    For results that come out the same each time. A run that stopped has committed no
+    files, so the next one adds all of them.
+    """
+    spark = df.sparkSession
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        df.write.mode("append").parquet(path)
+
+
 def read_report(spark, path: str) -> list[str]:
     """Lines of a report in file order (for checks and small reports)."""
     rows = (spark.read.text(path).withColumn("_f", F.input_file_name())

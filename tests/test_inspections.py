@@ -96,3 +96,21 @@ def test_current_is_idempotent(spark, data_root, scratch):
     merge_latest(b, target, ["serial_number"], ["recorded_at"])
     expected = rows_of(q.inspections_current(spark, data_dir))
     assert rows_of(read_latest(spark, target)) == expected
+
+
+def test_csv_keeps_padding_quotes_and_backslashes(spark, scratch):
+    from quarry.sources.sinks import write_csv
+    from quarry.sources.text import read_csv
+
+    names = [' "Deluxe" \\ Edition ', "a,b", "plain", "tab\t"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    write_csv(df, f"{scratch}/out")
+    assert sorted(r.name for r in read_csv(spark, f"{scratch}/out", df.schema).collect()) == sorted(names)
+
+
+def test_ingest_resumes_in_the_same_folder(spark, sf0001, scratch):
+    from quarry.plans.inspections import ingest_inspections
+
+    first = ingest_inspections(spark, sf0001, out=f"{scratch}/out")
+    rows = first.count()
+    assert ingest_inspections(spark, sf0001, out=f"{scratch}/out").count() == rows > 0

@@ -194,3 +194,11 @@ def test_als_fit_quality_and_predictions(spark, sf0001, scratch):
     assert preds.join(cells, ["user_id", "movie_id"]).count() == 0
     lo, hi = preds.agg(F.min("rating"), F.max("rating")).first()
     assert abs(lo - 0.49) < 1e-9 and abs(hi - 4.99) < 1e-9
+
+
+def test_itemsets_below_the_support_are_left_out(spark):
+    from quarry.operators.itemsets import frequent_itemsets
+
+    baskets = [(0, 1), (0, 2), (1, 1), (1, 2), (2, 1), (3, 2)] + [(i, 100 + i) for i in range(4, 100)]
+    found = frequent_itemsets(spark.createDataFrame(baskets, "basket long, item long"), 3).collect()
+    assert sorted((r["items"], r.freq) for r in found) == [([1], 3), ([2], 3)]
