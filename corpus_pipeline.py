@@ -38,7 +38,8 @@ def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in sequences of at most 1024."""
-    pieces = packing.document_pieces(docs, tokens.tokenizer_spec())
+    # Workers still hold memory of the earlier stages, so they remember fewer words.
+    pieces = packing.document_pieces(docs, tokens.tokenizer_spec(), cached_words=50_000)
     return packing.pack(pieces).withColumnRenamed("id", "doc_id")
 
 

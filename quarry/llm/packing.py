@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.common import checkpoint, text_batches
-from quarry.llm.tokens import END_ID, encoder, text_slices
+from quarry.llm.tokens import CACHED_WORDS, END_ID, encoder, text_slices
 
 Bin = tuple[int, ...]
 
@@ -25,16 +25,18 @@ def cut(n: int, size: int) -> list[tuple[int, int]]:
 
 
 def document_pieces(docs: DataFrame, spec: str, size: int = 1024, id_col: str = "doc_id",
-                    text_col: str = "text", end_id: int = END_ID) -> DataFrame:
+                    text_col: str = "text", end_id: int = END_ID,
+                    cached_words: int = CACHED_WORDS) -> DataFrame:
     """(id, piece int, start long, length long, ids_crc32 long) for every document.
 
     A document's ids end with ``end_id``; a null text is empty. Only documents over
-    ``size`` ids are cut.
+    ``size`` ids are cut. Each worker remembers the ids of about ``cached_words``
+    words, some 300 bytes each: fewer take less memory and more time.
     """
     end = struct.pack("<I", end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(spec)
+        encode = encoder(spec, cached_words)
         for batch in batches:
             for part in text_slices(batch):
                 index, rows = [], []

@@ -32,7 +32,7 @@ from quarry.llm.common import checkpoint, text_batches
 
 END_ID = 2
 NO_ID = -(1 << 63)
-CACHED_WORDS = 250_000
+CACHED_WORDS = 700_000
 
 # How byte-level BPE splits a text, and the characters that stand for its bytes.
 PATTERN = regex.compile(
@@ -64,7 +64,8 @@ class Encoder:
     encoded whole.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, cached_words: int = CACHED_WORDS):
+        self.cached_words = cached_words
         self.whole = Tokenizer.from_str(spec)
         self.whole.encode_special_tokens = True
         self.whole.no_truncation()
@@ -100,7 +101,7 @@ class Encoder:
         for word in first:
             starts.append(len(parts))
             parts += PATTERN.findall(word[1:])
-        if len(self.parts) > CACHED_WORDS:
+        if len(self.parts) > self.cached_words:
             self.parts.clear()
         unknown = list(set(parts).difference(self.parts))
         for i in range(0, len(unknown), 5000):
@@ -115,7 +116,7 @@ class Encoder:
         texts = [t or "" for t in texts]
         if not self.by_word:
             return [self._whole(t) for t in texts]
-        if len(self.words) > CACHED_WORDS:
+        if len(self.words) > self.cached_words:
             self.words.clear()
         split, found, gaps = [t.split(" ") for t in texts], [], []
         new: set[str] = set()
@@ -134,10 +135,10 @@ class Encoder:
         return out
 
 
-@lru_cache(maxsize=2)
-def encoder(spec: str) -> Encoder:
+@lru_cache(maxsize=1)
+def encoder(spec: str, cached_words: int = CACHED_WORDS) -> Encoder:
     """One encoder per worker process, kept with its words for the tasks that follow."""
-    return Encoder(spec)
+    return Encoder(spec, cached_words)
 
 
 def text_slices(batch: pa.RecordBatch, column: int = 1, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
