@@ -43,8 +43,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is not in the one-column frame ``ids``; null ids stay."""
-    gone = broadcast_if_small(ids.toDF("_gone"))
+    """The rows of ``docs`` whose id is not in the one-column frame ``ids``; null ids stay.
+
+    ``ids`` are computed once, though they are counted before they are joined.
+    """
+    gone = broadcast_if_small(checkpoint(ids.toDF("_gone")))
     return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
 
 
