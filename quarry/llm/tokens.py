@@ -14,7 +14,7 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import compress
+from itertools import chain, compress
 from operator import not_
 
 import numpy as np
@@ -102,7 +102,7 @@ class Encoder:
             starts.append(len(parts))
             parts += PATTERN.findall(word[1:])
         if len(self.parts) > self.cached_words:
-            self.parts.clear()
+            self.parts = {p: self.parts[p] for p in self.parts.keys() & set(parts)}
         unknown = list(set(parts).difference(self.parts))
         for i in range(0, len(unknown), 5000):
             self._learn_parts(unknown[i:i + 5000])
@@ -116,9 +116,10 @@ class Encoder:
         texts = [t or "" for t in texts]
         if not self.by_word:
             return [self._whole(t) for t in texts]
-        if len(self.words) > self.cached_words:
-            self.words.clear()
         split, found, gaps = [t.split(" ") for t in texts], [], []
+        if len(self.words) > self.cached_words:
+            # Words that these texts use again are likely to return; most others occurred once.
+            self.words = {w: self.words[w] for w in self.words.keys() & set(chain.from_iterable(split))}
         new: set[str] = set()
         for words in split:
             words[0] = " " + words[0]

@@ -31,6 +31,14 @@ def test_words_give_the_ids_of_whole_texts(texts):
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [ids(t) for t in texts]
 
 
+def test_a_full_memory_keeps_ids_right():
+    small = tokens.Encoder(SPEC, cached_words=3)
+    for i in range(8):
+        texts = [f"it's the word{i} of {i}", f"the word{i - 1} again\n", ""]
+        assert [np.frombuffer(x, "<u4").tolist() for x in small.encode(texts)] == [ids(t) for t in texts]
+        assert "the" in small.words
+
+
 def test_ids_of_common_shapes():
     for text in ("it's we'll", " lead", "trail ", "a  b", "a \n b", "<|endoftext|> x", "x" * 3000, "", None):
         assert np.frombuffer(WORDS.encode([text])[0], "<u4").tolist() == ids(text)
