@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import hashing
 from quarry.operators.pairs import pairs_within_groups
+from quarry.operators.recommend import dense_index
 from quarry.session import shared_dir
 
 FAMILIES = {"linear100": hashing.linear100_terms, "universal": hashing.universal_terms}
@@ -43,28 +44,29 @@ def pair_jaccard(pairs: DataFrame, members: DataFrame, a: str, b: str, id_col: s
                  item_col: str) -> DataFrame:
     """Exact Jaccard x 100 of the item sets of each pair, by joins only.
 
-    ``members`` holds distinct (id, item). The intersection is counted by
-    joining each pair to the items of its smaller set and then to the larger
-    set on the item, so no set is ever gathered into one row and the expanded
-    rows number the sum of the smaller set sizes.
+    ``members`` holds distinct (id, item). Items get dense numbers, and each set is
+    packed into 64-bit words, one row (id, word, bits) each. A pair joins the words of
+    its smaller set with the same words of the larger one and adds up their common
+    bits, so no set is gathered into one row.
     """
-    sizes = members.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
-    sa = sizes.select(F.col(id_col).alias(a), F.col("_n").alias("_na"))
-    sb = sizes.select(F.col(id_col).alias(b), F.col("_n").alias("_nb"))
+    shared_dir(pairs.sparkSession)
+    index = dense_index(members, item_col)
+    bit = F.expr("shiftleft(1L, cast(idx % 64 as int))")
+    words = (members.join(index, F.col(item_col) == F.col("id")).select(
+                F.col(id_col).alias("_id"), F.expr("idx div 64").alias("_word"), bit.alias("_bit"))
+             .groupBy("_id", "_word").agg(F.bit_or("_bit").alias("_bits")).checkpoint(eager=True))
+    sizes = words.groupBy("_id").agg(F.sum(F.bit_count("_bits")).alias("_n"))
     a_smaller = F.col("_na") <= F.col("_nb")
     # The sized pairs feed both the intersection and the final join; they hold
     # a few longs per pair, so they are computed once into the checkpoint folder.
-    shared_dir(pairs.sparkSession)
-    sized = (pairs.select(a, b).join(sa, a).join(sb, b)
+    sized = (pairs.select(a, b).join(sizes.toDF(a, "_na"), a).join(sizes.toDF(b, "_nb"), b)
              .withColumn("_small", F.when(a_smaller, F.col(a)).otherwise(F.col(b)))
              .withColumn("_large", F.when(a_smaller, F.col(b)).otherwise(F.col(a)))
              .checkpoint(eager=True))
-    ms = members.select(F.col(id_col).alias("_small"), F.col(item_col).alias("_item"))
-    ml = members.select(F.col(id_col).alias("_large"), F.col(item_col).alias("_item"))
-    inter = (sized.select(a, b, "_small", "_large").join(ms, "_small").join(ml, ["_large", "_item"])
-             .groupBy(a, b).agg(F.count(F.lit(1)).alias("_i")))
-    scored = (sized.join(inter, [a, b], "left")
-              .withColumn("_i", F.coalesce("_i", F.lit(0))))
+    common = (sized.select(a, b, "_small", "_large").join(words.toDF("_small", "_word", "_s"), "_small")
+              .join(words.toDF("_large", "_word", "_l"), ["_large", "_word"])
+              .groupBy(a, b).agg(F.sum(F.bit_count(F.col("_s").bitwiseAND(F.col("_l")))).alias("_i")))
+    scored = sized.join(common, [a, b], "left").withColumn("_i", F.coalesce("_i", F.lit(0)))
     union = F.col("_na") + F.col("_nb") - F.col("_i")
     return scored.select(a, b, (F.col("_i") * 100.0 / union).alias("jaccard"))
 
