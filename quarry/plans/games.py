@@ -4,6 +4,8 @@ against the curated title grouping, and near-duplicate descriptions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from quarry.plans._common import materialize, output_dir
 from quarry.sources.sinks import write_csv, write_report
 from quarry.sources.tables import read_table
 
+NGRAM_WIDTHS = range(2, 7)
+
 
 def _catalogue(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "game_catalogue")
@@ -37,13 +41,27 @@ def game_ngram_keys(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame
     return _ngram_keyed(spark, data_dir, n)
 
 
+def _write_groups(groups: DataFrame, path: str) -> None:
+    csv = groups.select(F.col("key").alias("fingerprint"),
+                        F.array_join("names", ";").alias("names"), "n_names")
+    write_csv(csv.orderBy(F.desc("n_names"), "fingerprint").drop("n_names"), path)
+
+
 def game_key_groups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Distinct game names grouped by token key; CSV 'fingerprint,names' by size then key."""
     result = materialize(ops.key_groups(_token_keyed(spark, data_dir)))
-    csv = result.select(F.col("key").alias("fingerprint"),
-                        F.array_join("names", ";").alias("names"), "n_names")
-    write_csv(csv.orderBy(F.desc("n_names"), "fingerprint").drop("n_names"),
-              output_dir(spark, "game_key_groups", out))
+    _write_groups(result, output_dir(spark, "game_key_groups", out))
+    return result
+
+
+def game_ngram_key_groups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Distinct game names grouped by n-gram key for each n from 2 to 6; a CSV folder 'n=<n>' each."""
+    path = output_dir(spark, "game_ngram_key_groups", out)
+    groups = [ops.key_groups(_ngram_keyed(spark, data_dir, n)).select(F.lit(n).alias("n"), "*")
+              for n in NGRAM_WIDTHS]
+    result = materialize(reduce(DataFrame.unionByName, groups))
+    for n in NGRAM_WIDTHS:
+        _write_groups(result.filter(F.col("n") == n), f"{path}/n={n}")
     return result
 
 
@@ -93,6 +111,24 @@ def name_lsh_pair_metrics(spark: SparkSession, data_dir: str, out: str | None =
     return result
 
 
+def name_lsh_pair_metrics_by_n(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Precision and recall of name LSH for the token key and n-gram keys of each width from 2 to 6.
+
+    Report: one 'size=n<TAB>Precision=p<TAB>Recall=r' line per key type, the token key without size.
+    """
+    gold = materialize(gold_title_pairs(spark, data_dir))
+    metrics = [ops.pair_metrics(similar_game_names(spark, data_dir), gold, "token")]
+    metrics += [ops.pair_metrics(ops.similar_names(_ngram_keyed(spark, data_dir, n)), gold, f"ngram{n}")
+                for n in NGRAM_WIDTHS]
+    result = materialize(reduce(DataFrame.unionByName, metrics))
+    size = F.regexp_extract("key_type", "([0-9]*)$", 1)
+    line = F.concat(F.when(size != "", F.concat(F.lit("size="), size, F.lit("\t"))).otherwise(""),
+                    F.format_string("Precision=%s\tRecall=%s", F.col("precision").cast("string"),
+                                    F.col("recall").cast("string")))
+    write_report(result, output_dir(spark, "name_lsh_pair_metrics_by_n", out), line, ["key_type"])
+    return result
+
+
 def game_about_near_duplicates(spark: SparkSession, data_dir: str,
                                threshold: float = 0.8) -> DataFrame:
     """App pairs whose descriptions' 3-word shingle sets have Jaccard >= threshold."""

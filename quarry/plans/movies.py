@@ -162,6 +162,15 @@ def son_itemset_counts(spark: SparkSession, data_dir: str, support: int = 200, c
     return fi.itemset_support(members, cands)
 
 
+def son_frequent_itemsets(spark: SparkSession, data_dir: str, support: int = 200, chunks: int = 4,
+                          slack: float = 0.98, out: str | None = None) -> DataFrame:
+    """Frequent movie sets by two partitioned passes; the same sets as one pass over all baskets."""
+    counts = son_itemset_counts(spark, data_dir, support, chunks, slack)
+    result = materialize(counts.filter(F.col("freq") >= support))
+    _itemset_lines(result, output_dir(spark, "son_frequent_itemsets", out))
+    return result
+
+
 # ------------------------------------------------------------------ min-hash LSH
 
 def _rated_sets(spark, data_dir) -> DataFrame:
@@ -244,6 +253,14 @@ def candidate_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CANDIDATE_PAIR_JACCARD_SQL = "WITH" + _LSH_JACCARD + "\nSELECT user_a, user_b, jaccard FROM j"
 
+def universal_candidate_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User pairs sharing a band of the universal-family signatures, with their Jaccard x 100."""
+    buckets = lsh.band_buckets(universal_minhash_signatures(spark, data_dir), "user_id", 10, 5)
+    pairs = materialize(lsh.candidate_pairs(buckets, "user_id", "user_a", "user_b"))
+    scored = lsh.pair_jaccard(pairs, _rated_sets(spark, data_dir), "user_a", "user_b", "user_id", "movie_id")
+    return pairs.join(scored, ["user_a", "user_b"])
+
+
 def _neighbors(spark, data_dir, k: int) -> DataFrame:
     return lsh.top_neighbors(candidate_pair_jaccard(spark, data_dir), "user_a", "user_b", k)
 

@@ -202,3 +202,22 @@ def test_itemsets_below_the_support_are_left_out(spark):
     baskets = [(0, 1), (0, 2), (1, 1), (1, 2), (2, 1), (3, 2)] + [(i, 100 + i) for i in range(4, 100)]
     found = frequent_itemsets(spark.createDataFrame(baskets, "basket long, item long"), 3).collect()
     assert sorted((r["items"], r.freq) for r in found) == [([1], 3), ([2], 3)]
+
+
+@pytest.mark.parametrize("chunks", [1, 2, 4])
+def test_partitioned_itemsets_equal_one_pass(spark, sf001, scratch, chunks):
+    found = q.son_frequent_itemsets(spark, sf001, 250, chunks, out=f"{scratch}/son")
+    assert rows_of(found) == rows_of(q.frequent_movie_itemsets(spark, sf001, 250, out=f"{scratch}/fp"))
+
+
+def test_universal_pairs_match_brute_force(spark, sf0001):
+    rated = defaultdict(set)
+    for r in spark.read.parquet(f"{sf0001}/ratings.parquet").filter("rating is not null").collect():
+        rated[r.user_id].add(r.movie_id)
+    signed = {r.user_id: r.signature for r in q.universal_minhash_signatures(spark, sf0001).collect()}
+    expected = []
+    for a, b in itertools.combinations(sorted(signed), 2):
+        shared = sum(signed[a][i:i + 5] == signed[b][i:i + 5] for i in range(0, 50, 5))
+        if shared:
+            expected.append((a, b, shared, 100 * len(rated[a] & rated[b]) / len(rated[a] | rated[b])))
+    assert rows_of(q.universal_candidate_user_pairs(spark, sf0001)) == normalize(expected)
