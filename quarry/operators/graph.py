@@ -10,6 +10,8 @@ aggregation (``groupBy(dst).sum``) or AQE-split joins, never a collected list.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,13 +135,26 @@ def adjacency(edges: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("y")).alias("neighbors"), F.count(F.lit(1)).alias("degree"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _with_label_value(rows: DataFrame, values: DataFrame, hot_rows: int) -> DataFrame:
+    """``rows`` joined with ``values`` (label, n, value), where ``n`` counts the label's rows.
+
+    Labels of at least ``hot_rows`` rows are broadcast, so that a giant component stays
+    spread over all tasks; there are at most (number of rows / hot_rows) of them.
+    """
+    hot = F.broadcast(values.filter(F.col("n") >= hot_rows))
+    return rows.join(hot, "label").unionByName(
+        rows.join(hot.select("label"), "label", "left_anti")
+        .join(values.filter(F.col("n") < hot_rows), "label"))
+
+
+def connected_components(edges: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
     """(person, component, size): component = smallest vertex of its component.
 
     Min-label propagation with pointer jumping: each round every vertex takes
     the smallest label among itself and its neighbours, then the label of its
     label, which roughly halves the remaining distance. Stops when no label
-    changes (one count per round).
+    changes (one count per round). Labels that ``hot_rows`` vertices share are
+    looked up by broadcast.
     """
     adj = _checkpoint(both_directions(edges))
     labels = _checkpoint(adj.groupBy(F.col("x").alias("person"))
@@ -147,19 +162,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         nbr = (adj.join(labels.withColumnRenamed("person", "y"), "y")
                .groupBy(F.col("x").alias("person")).agg(F.min("label").alias("_nl")))
-        step = labels.join(nbr, "person").select(
-            "person", F.least("label", "_nl").alias("label"))
-        hop = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.person"), "left") \
-            .select(F.col("s.person").alias("person"),
-                    F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
-        new = _checkpoint(hop)
+        step = _checkpoint(labels.join(nbr, "person").select(
+            "person", F.least("label", "_nl").alias("label")))
+        used = step.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+        # Every label is a vertex, so each finds its own label here.
+        further = _checkpoint(used.join(
+            step.select(F.col("person").alias("label"), F.col("label").alias("value")), "label"))
+        new = _checkpoint(_with_label_value(step, further, hot_rows).select(
+            "person", F.least("label", "value").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "_old"), "person") \
             .filter(F.col("label") != F.col("_old")).limit(1).count()
         labels = new
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("person", F.col("label").alias("component"), "size")
+    sizes = _checkpoint(labels.groupBy("label").agg(F.count(F.lit(1)).alias("n")))
+    return _with_label_value(labels, sizes, hot_rows).select(
+        "person", F.col("label").alias("component"), F.col("n").alias("size"))
 
 
 def bfs_levels(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
@@ -167,7 +185,8 @@ def bfs_levels(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
 
     All sources advance together: each level joins the frontier with the
     adjacency, drops vertices already reached from the same source, and counts
-    parents and shortest paths per (source, vertex) with one aggregate.
+    parents and shortest paths per (source, vertex) with one aggregate. Edges go
+    both ways, so a neighbour that was reached before lies in the last two levels.
     ``sources`` (a one-column frame ``source``) limits the sources, which is how
     callers process very large graphs in batches.
     """
@@ -177,7 +196,7 @@ def bfs_levels(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     level = sources.select("source", F.col("source").alias("person"), F.lit(0).alias("depth"),
                            F.lit(0).cast("long").alias("parents"), F.lit(1).cast("long").alias("paths"))
     frontier = _checkpoint(level)
-    visited = frontier
+    levels = [frontier]
     depth = 0
     while not frontier.isEmpty():
         depth += 1
@@ -185,25 +204,38 @@ def bfs_levels(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
                 .join(adj, "x")
                 .groupBy("source", F.col("y").alias("person"))
                 .agg(F.count(F.lit(1)).alias("parents"), F.sum("paths").alias("paths")))
-        new = step.join(visited.select("source", "person"), ["source", "person"], "left_anti")
+        reached = reduce(DataFrame.unionByName, levels[-2:]).select("source", "person")
+        new = step.join(reached, ["source", "person"], "left_anti")
         frontier = _checkpoint(new.select("source", "person", F.lit(depth).alias("depth"),
                                           "parents", "paths"))
-        visited = _checkpoint(visited.unionByName(frontier))
-    return visited
+        levels.append(frontier)
+    return reduce(DataFrame.unionByName, levels)
 
 
 def edge_betweenness(edges: DataFrame, split: str = "equal",
-                     levels: DataFrame | None = None) -> DataFrame:
+                     sources_per_batch: int = 10_000) -> DataFrame:
     """(u, v, betweenness) summed over all sources and halved.
 
+    Sources are worked through in batches, so that disk holds the search levels of about
+    ``sources_per_batch`` sources at a time; the sums of the batches are added.
+    """
+    people = _checkpoint(both_directions(edges).select(F.col("x").alias("source")).distinct())
+    batches = max(1, -(-people.count() // sources_per_batch))
+    sums = [_checkpoint(_credits(edges, people.filter(
+        F.pmod(F.xxhash64("source"), F.lit(batches)) == b), split)) for b in range(batches)]
+    return (reduce(DataFrame.unionByName, sums).groupBy("u", "v")
+            .agg((F.sum("credit") / 2.0).alias("betweenness")))
+
+
+def _credits(edges: DataFrame, sources: DataFrame, split: str) -> DataFrame:
+    """(u, v, credit) that the searches from ``sources`` give to each edge.
+
     Levels are processed deepest first. A vertex's credit is 1 plus what its
     children pass up; it passes credit / parents to every parent with
     ``split="equal"``, or credit * paths(parent) / paths(vertex) with
     ``split="paths"`` (Brandes). Same-level edges carry nothing.
     """
-    if levels is None:
-        levels = bfs_levels(edges)
-    lv = _checkpoint(levels)
+    lv = bfs_levels(edges, sources)
     adj = both_directions(edges)
     max_depth = lv.agg(F.max("depth")).first()[0] or 0
     child = lv.select("source", F.col("person").alias("c"), F.col("depth").alias("dc"),
@@ -234,9 +266,7 @@ def edge_betweenness(edges: DataFrame, split: str = "equal",
         incoming = _checkpoint(flows.groupBy("source", F.col("p").alias("c"))
                                .agg(F.sum("flow").alias("_in")))
     if not carried:
-        return edges.sparkSession.createDataFrame([], "u string, v string, betweenness double")
-    allflows = carried[0]
-    for f in carried[1:]:
-        allflows = allflows.unionByName(f)
-    return (allflows.groupBy(F.least("c", "p").alias("u"), F.greatest("c", "p").alias("v"))
-            .agg((F.sum("flow") / 2.0).alias("betweenness")))
+        return edges.sparkSession.createDataFrame([], "u string, v string, credit double")
+    return (reduce(DataFrame.unionByName, carried)
+            .groupBy(F.least("c", "p").alias("u"), F.greatest("c", "p").alias("v"))
+            .agg(F.sum("flow").alias("credit")))

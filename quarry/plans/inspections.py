@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.time import utc_month
 from quarry.operators import profile
 from quarry.operators.cleaning import clean_grade, clean_id, split_valid, tag_reasons
-from quarry.operators.versioned import latest_per_key, merge_latest, read_latest
+from quarry.operators.versioned import latest_per_key, merge_latest, read_current
 from quarry.plans._common import materialize, output_dir
 from quarry.sources.sinks import write_report, write_table, write_table_once
 from quarry.sources.tables import TABLES, read_table
@@ -242,7 +242,7 @@ def inspections_current(spark: SparkSession, data_dir: str, out: str | None = No
     target = os.path.join(output_dir(spark, "inspections_current", out), "current")
     merge_latest(_cleaned_inspections(_inspections(spark, data_dir)).select(*CLEAN_COLUMNS),
                  target, ["serial_number"], ["recorded_at"])
-    return read_latest(spark, target)
+    return read_current(spark, target, ["serial_number"], ["recorded_at"])
 
 
 INSPECTIONS_CURRENT_SQL = """

@@ -66,20 +66,12 @@ def pagerank_all_vertices(spark: SparkSession, data_dir: str, iters: int = 10) -
     return graph.pagerank(_edges(spark, data_dir), iters, keep_all=True)
 
 
-def _score_line(scores: DataFrame, col: str) -> DataFrame:
-    text = F.when(F.col(col) == 0, F.lit("0")).otherwise(F.format_string("%.2f", F.col(col)))
-    # The report format is a single line per score kind, so the line is
-    # assembled in one group; the score table itself stays distributed.
-    return scores.agg(F.array_join(F.transform(
-        F.sort_array(F.collect_list(F.struct("page", text.alias("t")))), lambda s: s["t"]),
-        " ").alias("line"))
-
-
 def hits_scores(spark: SparkSession, data_dir: str, iters: int = 10,
                 out: str | None = None) -> DataFrame:
-    """Hub and authority scores; report one line of hubs and one of authorities."""
+    """Hub and authority scores; the folders ``hubs`` and ``authorities`` hold one line each."""
     result = materialize(graph.hits(_edges(spark, data_dir), iters))
-    lines = (_score_line(result, "hub").select(F.lit(0).alias("k"), "line")
-             .unionByName(_score_line(result, "authority").select(F.lit(1).alias("k"), "line")))
-    write_report(lines, output_dir(spark, "hits_scores", out), F.col("line"), ["k"])
+    folder = output_dir(spark, "hits_scores", out)
+    for name, score in (("hubs", F.col("hub")), ("authorities", F.col("authority"))):
+        text = F.when(score == 0, F.lit("0")).otherwise(F.format_string("%.2f", score))
+        write_report(result, os.path.join(folder, name), text, ["page"], separator=" ")
     return result

@@ -12,7 +12,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators.versioned import read_latest
 from quarry.plans import inspections
 from quarry.plans._common import output_dir
 from quarry.sources.tables import read_table, table_path
@@ -37,7 +36,7 @@ def latest_ratings_upsert(spark: SparkSession, data_dir: str, out: str | None =
     """Merge the ratings into the table of each user's current rating of each movie."""
     table = os.path.join(output_dir(spark, "latest_ratings_upsert", out), "current")
     rating_stream.merge_ratings(read_table(spark, data_dir, "ratings"), table)
-    return read_latest(spark, table).select(*rating_stream.RATING_COLUMNS)
+    return rating_stream.current_ratings(spark, table)
 
 
 LATEST_RATINGS_UPSERT_SQL = f"""
@@ -78,7 +77,5 @@ def inspections_stream_upsert(spark: SparkSession, data_dir: str, out: str | Non
                                           output_dir(spark, "inspections_stream_upsert", out))
 
 
-
-
 # The streamed upsert ends in exactly the current-version table.
 INSPECTIONS_STREAM_UPSERT_SQL = inspections.INSPECTIONS_CURRENT_SQL

@@ -1,11 +1,11 @@
 """Sources and sinks."""
 
-from quarry.sources.sinks import read_report, write_csv, write_report, write_table
+from quarry.sources.sinks import write_csv, write_report, write_table
 from quarry.sources.tables import SCHEMAS, TABLES, read_table, table_path
 from quarry.sources.text import read_clusters, read_csv, read_delimited, read_edges, read_lines
 
 __all__ = [
     "SCHEMAS", "TABLES", "read_table", "table_path", "read_csv", "read_delimited",
     "read_lines", "read_edges", "read_clusters", "write_report", "write_csv",
-    "write_table", "read_report",
+    "write_table",
 ]

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 
 def write_report(df: DataFrame, path: str, line: Column, order_by: list,
-                 header: str | None = None) -> None:
-    """Write one text line per row, sorted by ``order_by``.
+                 header: str | None = None, separator: str = "\n") -> None:
+    """Write one text per row, sorted by ``order_by``, each followed by ``separator``.
 
+    With a space as separator the part files, in name order, make up a single line.
     ``header`` becomes the first line (for example ``Frequent itemset``); it is
     emitted as a row that sorts before every data row.
     """
@@ -31,7 +32,7 @@ def write_report(df: DataFrame, path: str, line: Column, order_by: list,
             F.lit(header).alias("value"))
         body = head.unionByName(body)
     (body.orderBy("_part", *[F.col(k).asc_nulls_first() for k in keys])
-         .select("value").write.mode("errorifexists").text(path))
+         .select("value").write.mode("errorifexists").option("lineSep", separator).text(path))
 
 
 def write_csv(df: DataFrame, path: str, order_by: list | None = None,
@@ -67,11 +68,3 @@ def write_table_once(df: DataFrame, path: str) -> None:
     done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
         df.write.mode("append").parquet(path)
-
-
-def read_report(spark, path: str) -> list[str]:
-    """Lines of a report in file order (for checks and small reports)."""
-    rows = (spark.read.text(path).withColumn("_f", F.input_file_name())
-            .withColumn("_i", F.monotonically_increasing_id())
-            .orderBy("_f", "_i").select("value").collect())
-    return [r.value for r in rows]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,9 +21,9 @@ def read_csv(spark: SparkSession, paths, schema: T.StructType | None = None) ->
 
 
 def read_delimited(spark: SparkSession, paths, columns: list[str], sep: str = ",") -> DataFrame:
-    """Split text lines on ``sep``; drop lines equal to the first line's header and short lines."""
+    """Split text lines on the text ``sep``; drop lines equal to the first line's header and short lines."""
     lines = spark.read.text(paths)
-    parts = F.split(F.col("value"), sep)
+    parts = F.split(F.col("value"), re.escape(sep))
     header = F.lit(sep.join(columns))
     out = lines.filter(F.col("value") != header).filter(F.size(parts) >= 2)
     return out.select(*[F.get(parts, i).alias(c) for i, c in enumerate(columns)])

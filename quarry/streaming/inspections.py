@@ -1,8 +1,8 @@
 """Streaming upsert of inspection records into the current-version table.
 
-Each micro-batch is cleaned and merged into a versioned table keyed by
-serial_number, keeping the row with the latest recorded_at; the version is
-named after the batch id, so a replayed batch is a no-op and the final table
+Each micro-batch is cleaned and added to a versioned table keyed by
+serial_number, which is read as the row with the latest recorded_at; the version
+is named after the batch id, so a replayed batch is a no-op and the final table
 does not depend on where the batch boundaries fell.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import clean_grade, clean_id
-from quarry.operators.versioned import merge_latest, read_latest
+from quarry.operators.versioned import merge_latest, read_current
 from quarry.sources.tables import SCHEMAS, stream_path
 
 CURRENT_COLUMNS = ["serial_number", "activity_date", "facility_id", "facility_name", "score",
@@ -42,7 +42,7 @@ def upsert_inspections(spark: SparkSession, source: str, out: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    current = read_latest(spark, table)
+    current = read_current(spark, table, ["serial_number"], ["recorded_at"])
     if current is None:
         return spark.createDataFrame([], SCHEMAS["inspections"]).select(*CURRENT_COLUMNS)
     return current.select(*[F.col(c) for c in CURRENT_COLUMNS])

@@ -41,3 +41,13 @@ def rows_of(df) -> list[tuple]:
 
 def normalize(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+def read_report(path: str) -> list[str]:
+    """Lines of a written report in file order."""
+    parts = sorted(name for name in os.listdir(path) if name.startswith("part-"))
+    text = ""
+    for name in parts:
+        with open(os.path.join(path, name), encoding="utf-8") as part:
+            text += part.read()
+    return text.splitlines()

@@ -9,8 +9,7 @@ import pytest
 
 from quarry.operators import graph
 from quarry.plans import friends, links
-from quarry.sources.sinks import read_report
-from tests.oracle import duck, normalize, rows_of
+from tests.oracle import duck, normalize, read_report, rows_of
 
 SQL_CASES = [
     (links.clean_link_edges, links.CLEAN_LINK_EDGES_SQL),
@@ -66,6 +65,22 @@ def test_betweenness_small(spark):
                   ("a", "d"): round(8 / 3, 9), ("c", "f"): round(8 / 3, 9), ("b", "e"): round(11 / 3, 9)}
 
 
+def test_betweenness_is_the_same_in_batches_of_sources(spark):
+    for split in ("equal", "paths"):
+        whole, parts = ({(r.u, r.v): round(r.betweenness, 9) for r in
+                         graph.edge_betweenness(_grid(spark), split, size).collect()} for size in (10_000, 2))
+        assert whole == parts and len(whole) == 7
+
+
+def test_components_with_a_hot_label(spark):
+    chain = [(f"p{i:03d}", f"p{i + 1:03d}") for i in range(60)] + [("x", "y"), ("y", "z")]
+    edges = graph.undirected_edges(spark.createDataFrame(chain, "a string, b string"), "a", "b")
+    for hot_rows in (3, 10, 1_000_000):
+        found = graph.connected_components(edges, hot_rows).collect()
+        assert {r.person: (r.component, r["size"]) for r in found} == {
+            **{f"p{i:03d}": ("p000", 61) for i in range(61)}, **{p: ("x", 3) for p in "xyz"}}
+
+
 def _py_links(data_dir):
     t = pq.read_table(f"{data_dir}/web_links.parquet", columns=["src_page", "dst_page"]).to_pylist()
     return sorted({(r["src_page"], r["dst_page"]) for r in t if r["dst_page"] is not None})
@@ -97,7 +112,7 @@ def test_link_scores_match_python(spark, data_root, folder, scratch):
     got = {r.page: r.rank for r in links.pagerank_scores(spark, data_dir, out=f"{scratch}/pr").collect()}
     exp = _py_pagerank(edges, 10)
     assert set(got) == set(exp) and all(abs(got[k] - exp[k]) < 1e-9 for k in exp)
-    lines = read_report(spark, f"{scratch}/pr")
+    lines = read_report(f"{scratch}/pr")
     assert len(lines) == len(exp) and lines == sorted(lines, key=lambda ln: ln.split(" has rank")[0])
     got = {r.page: r.rank for r in links.pagerank_all_vertices(spark, data_dir).collect()}
     exp = _py_pagerank(edges, 10, keep_all=True)
@@ -126,8 +141,11 @@ def test_link_scores_match_python(spark, data_root, folder, scratch):
     got = {r.page: (r.hub, r.authority) for r in links.hits_scores(spark, data_dir, out=f"{scratch}/h").collect()}
     assert set(got) == set(pages)
     assert all(abs(got[p][0] - hub[p]) < 1e-9 and abs(got[p][1] - auth[p]) < 1e-9 for p in pages)
-    lines = read_report(spark, f"{scratch}/h")
-    assert len(lines) == 2 and len(lines[0].split(" ")) == len(pages)
+    for name, score in (("hubs", hub), ("authorities", auth)):
+        [line] = read_report(f"{scratch}/h/{name}")
+        written = [float(value) for value in line.split()]
+        assert len(written) == len(pages)
+        assert all(abs(value - score[p]) < 0.0051 for value, p in zip(written, sorted(pages)))
 
 
 def _py_friends(data_dir):
@@ -189,5 +207,5 @@ def test_friend_graph_matches_python(spark, data_root, folder, scratch):
     assert set(got) == set(eq) and all(abs(got[k] - eq[k]) < 1e-9 for k in eq)
     got = {(r.u, r.v): r.betweenness for r in friends.edge_betweenness_brandes(spark, data_dir).collect()}
     assert set(got) == set(br) and all(abs(got[k] - br[k]) < 1e-9 for k in br)
-    lines = read_report(spark, f"{scratch}/b")
+    lines = read_report(f"{scratch}/b")
     assert len(lines) == len(eq)

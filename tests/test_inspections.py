@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quarry.plans import inspections as q
-from quarry.sources.sinks import read_report
-from tests.oracle import duck, normalize, rows_of
+from tests.oracle import duck, normalize, read_report, rows_of
 
 TABLES = ["inspections", "violations", "violation_codes", "ratings", "movies", "web_links",
           "friendships", "game_catalogue"]
@@ -61,17 +60,17 @@ def test_grade_validity(spark):
 
 def test_reports_written(spark, sf001, scratch):
     q.score_histogram_report(spark, sf001, out=f"{scratch}/hist")
-    lines = read_report(spark, f"{scratch}/hist")
+    lines = read_report(f"{scratch}/hist")
     assert lines and all(":" in ln for ln in lines)
     lows = [int(ln.split(",")[0][1:]) for ln in lines]
     assert lows == sorted(lows)
     q.grade_share_report(spark, sf001, out=f"{scratch}/grades")
-    lines = read_report(spark, f"{scratch}/grades")
+    lines = read_report(f"{scratch}/grades")
     grades = [ln.rsplit(":", 1)[0] for ln in lines]
     valid = [g for g in grades if "A" <= g <= "Z" and g != "None"]
     assert grades[: len(valid)] == sorted(valid)
     n = q.facilities_without_violations(spark, sf001, out=f"{scratch}/nofac").count()
-    assert read_report(spark, f"{scratch}/nofac") == [str(n)]
+    assert read_report(f"{scratch}/nofac") == [str(n)]
 
 
 def test_ingest_quarantine_accounts_for_rows(spark, data_root, scratch):
@@ -85,7 +84,7 @@ def test_ingest_quarantine_accounts_for_rows(spark, data_root, scratch):
 
 
 def test_current_is_idempotent(spark, data_root, scratch):
-    from quarry.operators.versioned import merge_latest, read_latest
+    from quarry.operators.versioned import merge_latest, read_current
     from quarry.sources.tables import read_table
     data_dir = f"{data_root}/odd"
     raw = q._cleaned_inspections(read_table(spark, data_dir, "inspections")).select(*q.CLEAN_COLUMNS)
@@ -95,7 +94,7 @@ def test_current_is_idempotent(spark, data_root, scratch):
     merge_latest(a, target, ["serial_number"], ["recorded_at"])
     merge_latest(b, target, ["serial_number"], ["recorded_at"])
     expected = rows_of(q.inspections_current(spark, data_dir))
-    assert rows_of(read_latest(spark, target)) == expected
+    assert rows_of(read_current(spark, target, ["serial_number"], ["recorded_at"])) == expected
 
 
 def test_csv_keeps_padding_quotes_and_backslashes(spark, scratch):

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from quarry.operators.versioned import committed_versions, compact, merge_latest, read_current
 from quarry.sources.tables import SCHEMAS
 from quarry.streaming import inspections as insp_stream
 from quarry.streaming import ratings as rating_stream
@@ -96,8 +97,7 @@ def test_latest_rating_merge_is_order_free(spark, scratch):
     schema = SCHEMAS["ratings"]
     for i, batch in enumerate(reversed(WAVE_1 + WAVE_2)):
         rating_stream.merge_ratings(spark.createDataFrame(batch, schema), table, tag=f"{i:012d}")
-    from quarry.operators.versioned import read_latest
-    got = sorted(tuple(r) for r in read_latest(spark, table).select(*rating_stream.RATING_COLUMNS).collect())
+    got = sorted(tuple(r) for r in rating_stream.current_ratings(spark, table).collect())
     best = {}
     for r in _all_ratings():
         if _valid(r):
@@ -107,6 +107,27 @@ def test_latest_rating_merge_is_order_free(spark, scratch):
     assert got == sorted(best.values())
 
 
+def test_merge_writes_only_its_batch_and_compaction_keeps_the_rows(spark, scratch):
+    table, keys, newest = os.path.join(scratch, "kv"), ["k"], ["at"]
+
+    def merge(rows):
+        return merge_latest(spark.createDataFrame(rows, "k long, at long, v string"), table, keys, newest)
+
+    assert read_current(spark, table, keys, newest) is None
+    merge([(k, 1, "old") for k in range(50)])
+    path = merge([(7, 2, "new"), (7, 0, "older"), (None, 1, "no key")])
+    assert spark.read.parquet(path).count() == 2
+    expected = sorted([(k, 1, "old") for k in range(50) if k != 7] + [(7, 2, "new")])
+    assert read_current(spark, table, keys, newest).filter("k is null").count() == 1
+    compact(spark, table, keys, newest)
+    compact(spark, table, keys, newest)
+    assert len(committed_versions(spark, table)) == 3
+    merge([(8, 5, "newest"), (9, 0, "older")])
+    expected[8] = (8, 5, "newest")
+    got = read_current(spark, table, keys, newest).filter("k is not null").collect()
+    assert sorted(tuple(r) for r in got) == expected
+
+
 def _inspection(serial, recorded, score, grade, facility=" fa0000001 "):
     return (serial, T0, "Cafe", score, grade, 1, "ROUTINE", "OW1", "Owner", "ACTIVE", facility,
             "1 Main St", "TOWN", "90001", recorded)
