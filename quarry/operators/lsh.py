@@ -120,14 +120,25 @@ def word_shingles(words_col: str, width: int = 3):
     )).otherwise(F.array().cast("array<string>"))
 
 
+def bands_for(threshold: float, hashes: int = 100, recall: float = 0.995) -> tuple[int, int]:
+    """(bands, rows per band) with the most rows that still find pairs at ``threshold``.
+
+    Two sets of Jaccard J share one of b bands of r rows with chance 1 - (1 - J^r)^b.
+    """
+    rows = max((r for r in range(2, hashes + 1)
+                if 1 - (1 - threshold ** r) ** (hashes // r) >= recall), default=1)
+    return hashes // rows, rows
+
+
 def text_near_duplicates(df: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
-                         width: int = 3, bands: int = 20, rows: int = 5) -> DataFrame:
+                         width: int = 3, hashes: int = 100) -> DataFrame:
     """(id_a, id_b, jaccard) for texts whose shingle-set Jaccard is at least ``threshold``.
 
-    Candidates come from universal min-hash banding over whole texts (20 x 5 gives
-    a candidate probability of 0.9996 at J = 0.8); every candidate is verified with
+    Candidates come from universal min-hash banding over whole texts, with bands that find
+    a pair at the threshold with a chance of at least 99.5%; every candidate is verified with
     the exact Jaccard of its shingle sets, so no pair below the threshold survives.
     """
+    bands, rows = bands_for(threshold, hashes)
     # A text has shingles exactly when it has ``width`` words; filtering on the
     # words keeps the shingle lambda out of the pushed-down predicate.
     words = df.select(id_col, text_words(text_col).alias("_w")).filter(F.size("_w") >= width)

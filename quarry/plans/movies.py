@@ -67,10 +67,10 @@ def top_movies_by_raters(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     """The k movies with most distinct raters (ties to the smaller id), with titles."""
     raters = (_ratings(spark, data_dir).select("movie_id", "user_id").distinct()
               .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_users")))
-    top = raters.orderBy(F.desc("n_users"), F.asc("movie_id")).limit(k)
+    top = materialize(raters.orderBy(F.desc("n_users"), F.asc("movie_id")).limit(k))
     titles = read_table(spark, data_dir, "movies").select("movie_id", "title")
-    # ``top`` holds at most k rows, so it is the side that is broadcast.
-    joined = titles.join(F.broadcast(top), "movie_id", "right")
+    # ``top`` holds at most k rows, so it is broadcast to find their titles.
+    joined = top.join(titles.join(F.broadcast(top), "movie_id", "left_semi"), "movie_id", "left")
     rank = F.row_number().over(Window.orderBy(F.desc("n_users"), F.asc("movie_id")))
     return joined.select(rank.cast("int").alias("rank"), "movie_id", "title", "n_users")
 
@@ -337,7 +337,7 @@ def als_user_refit(spark: SparkSession, data_dir: str, reg: float = 0.01) -> Dat
 def als_factors(spark: SparkSession, data_dir: str, rank: int = 5, iters: int = 20,
                 reg: float = 0.01) -> DataFrame:
     """Rank-5 user and movie factors after 20 alternating refits."""
-    users, movies, _ = rec.als_fit(_cells(spark, data_dir), rank, iters, reg)
+    users, movies = rec.fit_factors(_cells(spark, data_dir), rank, iters, reg)
     return (rec.features(users, "user_id", rank).select(F.lit("user").alias("kind"), "id", "features")
             .unionByName(rec.features(movies, "movie_id", rank)
                          .select(F.lit("movie").alias("kind"), "id", "features")))
@@ -346,17 +346,17 @@ def als_factors(spark: SparkSession, data_dir: str, rank: int = 5, iters: int =
 def als_training_rmse(spark: SparkSession, data_dir: str, rank: int = 5, iters: int = 20,
                       reg: float = 0.01) -> DataFrame:
     """Training RMSE after each ALS iteration."""
-    _, _, history = rec.als_fit(_cells(spark, data_dir), rank, iters, reg, trace=True)
+    history = rec.als_trace(_cells(spark, data_dir), rank, iters, reg)
     return spark.createDataFrame(history, "iteration int, rmse double")
 
 
 def als_unrated_predictions(spark: SparkSession, data_dir: str, rank: int = 5, iters: int = 20,
                             reg: float = 0.01, out: str | None = None) -> DataFrame:
     """Rescaled factor predictions for every unrated user x movie pair; sorted CSV."""
-    cells = _cells(spark, data_dir)
-    users, movies, _ = rec.als_fit(cells, rank, iters, reg)
+    cells = materialize(_cells(spark, data_dir))
+    users, movies = rec.fit_factors(cells, rank, iters, reg)
     preds = rec.unrated_predictions(cells, users, movies, rank)
     path = output_dir(spark, "als_unrated_predictions", out)
-    write_csv(preds, path, order_by=["user_id", "movie_id"], header_names=PREDICTION_HEADER)
+    write_csv(preds, path, header_names=PREDICTION_HEADER)
     return _read_predictions(spark, path)
 

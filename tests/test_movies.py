@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 from collections import Counter, defaultdict
 
@@ -13,8 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators import itemsets as fi
 from quarry.operators import lsh
 from quarry.plans import movies as q
-from quarry.sources.sinks import read_report
-from tests.oracle import duck, normalize, rows_of
+from tests.oracle import duck, normalize, read_report, rows_of
 
 TABLES = ["ratings", "movies"]
 CASES = [
@@ -90,7 +90,7 @@ def test_movie_itemsets_match_brute_force(spark, sf001, scratch):
     truth = _brute_itemsets(baskets, 200)
     got = {tuple(r.items): r.freq for r in q.frequent_movie_itemsets(spark, sf001, out=f"{scratch}/i").collect()}
     assert got == truth
-    lines = read_report(spark, f"{scratch}/i")
+    lines = read_report(f"{scratch}/i")
     assert lines[0] == "Frequent itemset"
     assert [tuple(map(int, ln.split(","))) for ln in lines[1:]] == sorted(truth)
 
@@ -105,7 +105,7 @@ def test_movie_itemsets_match_brute_force(spark, sf001, scratch):
                     expected[(ante, j)] = conf
     assert {(tuple(r.antecedent), r.consequent): round(r.confidence, 9) for r in rules} == {
         k: round(v, 9) for k, v in expected.items()}
-    lines = read_report(spark, f"{scratch}/r")
+    lines = read_report(f"{scratch}/r")
     assert lines[0] == "Confidence" and len(lines) == len(expected) + 1
 
 
@@ -183,7 +183,7 @@ def test_als_refit_matches_numpy(spark, sf001):
 def test_als_fit_quality_and_predictions(spark, sf0001, scratch):
     from quarry.operators import recommend as rec
     cells = rec.training_cells(spark.read.parquet(f"{sf0001}/ratings.parquet"))
-    users, movies, hist = rec.als_fit(cells, 5, 20, 0.01, trace=True)
+    hist = rec.als_trace(cells, 5, 20, 0.01)
     base = cells.agg(F.stddev_pop("value")).first()[0]
     assert len(hist) == 20 and all(r >= 0 for _, r in hist)
     assert hist[-1][1] <= 0.8 * base
@@ -194,6 +194,23 @@ def test_als_fit_quality_and_predictions(spark, sf0001, scratch):
     assert preds.join(cells, ["user_id", "movie_id"]).count() == 0
     lo, hi = preds.agg(F.min("rating"), F.max("rating")).first()
     assert abs(lo - 0.49) < 1e-9 and abs(hi - 4.99) < 1e-9
+    lines = [line for part in sorted(glob.glob(f"{scratch}/p/part-*")) for line in open(part)]
+    assert {lines[0]} == {line for line in lines if line[0] == "u"} == {"userId,movieId,rating\n"}
+    keys = [tuple(int(v) for v in line.split(",")[:2]) for line in lines if line[0] != "u"]
+    assert keys == sorted(keys) and len(keys) == preds.count()
+
+
+def test_factors_fit_the_ratings(spark, sf001):
+    from quarry.operators import recommend as rec
+    cells = rec.training_cells(spark.read.parquet(f"{sf001}/ratings.parquet")).cache()
+    users, movies = rec.fit_factors(cells)
+    base = cells.agg(F.stddev_pop("value")).first()[0]
+    assert rec.training_rmse(cells, users, movies).first()["rmse"] <= 0.8 * base
+    assert users.count() == cells.select("user_id").distinct().count()
+    few = users.orderBy("user_id").limit(20)
+    some = cells.join(few, "user_id", "left_semi")
+    assert rows_of(rec.unrated_predictions(some, few, movies)) == rows_of(
+        rec.unrated_predictions(some, few, movies, broadcast_rows=0))
 
 
 def test_itemsets_below_the_support_are_left_out(spark):
