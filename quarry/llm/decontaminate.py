@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
-from statistics import median
 
 import numpy as np
 import pyarrow as pa
@@ -63,13 +62,6 @@ class Items:
         base = len(self.ids) + 1
         return (words[:-2] * base + words[1:-1]) * base + words[2:]
 
-    def keep(self, counts: dict[int, int]) -> None:
-        """Keep each item's rarer seeds: those in no more documents than its median seed."""
-        limit = {k: median(counts.get(s, 0) for s in self._seeds(w).tolist()) for k, w in self.words.items()}
-        self.places = {s: kept for s, places in self.places.items()
-                       if (kept := [(k, i) for k, i in places if counts.get(s, 0) <= limit[k]])}
-        self.known = np.array(sorted(self.places), np.int64)
-
     def hits(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A text's words as numbers (0: in no item), the places of known seeds, and the seeds."""
         words = words_of(text)
@@ -99,7 +91,11 @@ class Items:
                     windows[-1][1] = b
                 else:
                     windows.append([a, b])
-            found = [(*align(item, line[a:b]), a) for a, b in windows]
+            # An alignment scores no more than the share of the item's words that the window has.
+            found = [(*align(item, line[a:b]), a) for a, b in windows
+                     if np.isin(item, line[a:b]).sum() / len(item) >= least]
+            if not found:
+                continue
             score, end, a = max(found)
             end += a
             if score >= least:
@@ -112,10 +108,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                  min_words: int = 5, block_items: int = 20_000) -> DataFrame:
     """(id, item_id, score, first_word, end_word) for each item that a document contains.
 
-    Items are found by seeds of three words that are rare in ``docs``: an item's
-    seeds are those in no more documents than its median seed, so an item copied into
-    many documents keeps seeds. The words around a seed are then aligned with the
-    item; ``score`` is the share of a perfect alignment, 1 for an exact copy and about
+    Wherever a document has three words in a row of an item, the words around them are
+    aligned with the item, however common the three are: edits may leave a copy no
+    others. ``score`` is the share of a perfect alignment, 1 for an exact copy and about
     0.7 if one word in five is changed. Case and punctuation don't count.
 
     The benchmark is taken in blocks of ``block_items``, each sent to all tasks.
@@ -134,18 +129,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         labels = [r.item for r in rows]
         index = Items({i: w for i, r in enumerate(rows) if len(w := words_of(r.text)) >= min_words})
 
-        def count(batches: Iterator[pa.RecordBatch], index: Items = index) -> Iterator[pa.RecordBatch]:
-            counts: Counter[int] = Counter()
-            for batch in batches:
-                for part in text_slices(batch):
-                    for text in part.column(1).to_pylist():
-                        counts.update(set(index.hits(text)[2].tolist()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())], ["seed", "n"])
-
-        counts = texts.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-        index.keep({r.seed: r.n for r in counts.collect()})
-
         def search(batches: Iterator[pa.RecordBatch], index: Items = index,
                    labels: list = labels, names: list[str] = found.columns) -> Iterator[pa.RecordBatch]:
             for batch in batches:

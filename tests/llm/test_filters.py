@@ -140,3 +140,20 @@ def test_copies_of_items_are_found(spark):
             assert part[0] in item and part[-1] in item and 20 <= len(part) <= 33
     assert decontaminate.contaminated(docs.limit(0), bench).count() == 0
     assert decontaminate.contaminated(docs, bench.limit(0)).count() == 0
+
+
+def test_edited_copies_are_found_beside_exact_ones(spark):
+    rng = random.Random(11)
+    items = [(i, prose(40, rng)) for i in range(20)]
+    rows = []
+    for i, text in items:
+        edited = text.split(" ")
+        for k in range(7):
+            edited[3 + 5 * k + k // 2] = "changed"
+        rows.append((i, f"{prose(30, rng)} {' '.join(edited)} {prose(30, rng)}"))
+        if i % 2:
+            rows.append((100 + i, f"{prose(30, rng)} {text}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontaminate.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted((i, i % 100) for i, _ in rows)
+    assert all(r.score == 1 if r.doc_id >= 100 else 0.7 <= r.score < 0.8 for r in found)
