@@ -60,15 +60,15 @@ class Encoder:
 
     No token of a byte-level vocabulary spans the start of a space that a word
     follows, so the ids of a text are those of its space-separated words in a row.
-    Texts in which white space follows a space, and other kinds of tokenizer, are
-    encoded whole.
+    Texts in which white space follows a space or that hold an added token such as
+    ``<|endoftext|>``, and other kinds of tokenizer, are encoded whole.
     """
 
     def __init__(self, spec: str, cached_words: int = CACHED_WORDS):
         self.cached_words = cached_words
         self.whole = Tokenizer.from_str(spec)
-        self.whole.encode_special_tokens = True
         self.whole.no_truncation()
+        self.added = [t.content for t in self.whole.get_added_tokens_decoder().values()]
         self.parts_only = Tokenizer(self.whole.model)
         kind = str(self.whole.pre_tokenizer)
         self.by_word = (kind.startswith("ByteLevel(") and "add_prefix_space=False" in kind
@@ -132,7 +132,8 @@ class Encoder:
         for text, words, ids, gap in zip(texts, split, found, gaps, strict=True):
             for i in gap:
                 ids[i] = self.words.get(words[i])
-            out.append(self._whole(text) if gap and None in ids else b"".join(ids))
+            whole = gap and None in ids or any(token in text for token in self.added)
+            out.append(self._whole(text) if whole else b"".join(ids))
         return out
 
 

@@ -16,7 +16,6 @@ from quarry.llm import tokens
 
 SPEC = tokens.tokenizer_spec()
 PLAIN = Tokenizer.from_str(SPEC)
-PLAIN.encode_special_tokens = True
 WORDS = tokens.Encoder(SPEC)
 
 
@@ -44,6 +43,13 @@ def test_ids_of_common_shapes():
         assert np.frombuffer(WORDS.encode([text])[0], "<u4").tolist() == ids(text)
 
 
+def test_added_tokens_keep_their_id():
+    texts = ["a <|endoftext|> b", "a<|endoftext|>", "<|endoftext|><|endoftext|>  b", "a <|endoftext> b"]
+    found = [np.frombuffer(x, "<u4").tolist() for x in WORDS.encode(texts)]
+    assert found == [ids(t) for t in texts]
+    assert found[0] == [64, 220, 50256, 275] and [x.count(50256) for x in found] == [1, 1, 2, 0]
+
+
 def test_files_round_trip(spark, scratch):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choice(["the", "Ünder", "x1,", "\n"]) for _ in range(rng.randrange(50))), 0)
