@@ -32,7 +32,8 @@ WORDS = re.compile(r"[a-z]+")
 INLINE = set("a abbr b big cite code del dfn em font i img ins kbd label mark q s samp small span strong sub sup "
              "time tt u var wbr".split())
 EMPTY = set("area base br col embed hr input link meta param source track".split())
-# Elements, and words in their class, id or role, that hold no article text.
+# Elements, and words in their class, id or role, that hint at text beside the article.
+# Layouts and articles have such words too ("has-sidebar"), so the host's wrapper decides.
 ASIDE = set("head nav footer aside form dialog menu".split())
 ASIDE_WORDS = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
                   "cookie cookies dialog disqus footer header menu modal nav navbar navigation newsletter notice "
@@ -44,12 +45,18 @@ MAIN = ("article", "main")
 Node = list[Any]
 
 
+def hinted(name: str) -> bool:
+    """Whether an element's label hints at text beside the article."""
+    tag, *words = name.split(".")
+    return tag in ASIDE or tag not in ("html", "body") and not ASIDE_WORDS.isdisjoint(words)
+
+
 @lru_cache(maxsize=4096)
 def label(name: str, attributes: str) -> tuple[str, bool]:
-    """An element's name with its class, and whether it stands beside the article."""
+    """An element's name with its class, and whether that hints at text beside the article."""
     words = WORDS.findall(" ".join("".join(m) for m in NAMES.findall(attributes)).lower())
-    return ".".join([name, *words]), name in ASIDE or (
-        name not in ("html", "body") and not ASIDE_WORDS.isdisjoint(words))
+    full = ".".join([name, *words])
+    return full, hinted(full)
 
 
 def blocks(page: str | None) -> Iterator[tuple[str, Any]]:
@@ -168,76 +175,111 @@ def page_tree(page: str | None) -> list[Node]:
     return fold(stack[0])
 
 
-def rule(wrapper: list[Node]) -> tuple[str, list[int]]:
-    """(label of the element that holds the article, hashes of texts that all pages have).
+def holds(nodes: list[Node], tag: str) -> bool:
+    return any(n[0] != "#" and (n[0].split(".")[0] == tag or holds(n[3], tag)) for n in nodes)
+
+
+def changes(nodes: list[Node]) -> bool:
+    """Whether pages differ in a text of these nodes."""
+    return any(n[3] is None if n[0] == "#" else changes(n[3]) for n in nodes)
+
+
+def rule(wrapper: list[Node]) -> tuple[str, list[int], list[str]]:
+    """(label of the element that holds the article, hashes of texts that all pages have, labels of asides).
 
     The article element is an ``article`` or ``main`` if the wrapper has one, or else
     the element with most changing text slots of its own; "" stands for the page.
+    Elements around the running text are no asides, whatever they are called. Inside
+    the article element, only one that every page has and that holds no title can be.
     """
-    scores: dict[str, float] = {"": 0.0}
+    scores: dict[str, float] = {}
+    paths: dict[str, tuple[str, ...]] = {}
     constant: list[int] = []
-    named: list[str] = []
+    named: list[tuple[int, int, str]] = []
+    asides: set[str] = set()
+    copies = not changes(wrapper)
+
+    def count(path: tuple[str, ...], slots: int) -> None:
+        # Each hint around a text makes it less likely to be the article's.
+        scores[path[-1]] = scores.get(path[-1], 0) + slots / 4 ** sum(map(hinted, path))
+        paths.setdefault(path[-1], path)
 
-    def walk(nodes: list[Node], parent: str, above: str) -> None:
+    def walk(nodes: list[Node], path: tuple[str, ...], inside_main: bool, everywhere: bool) -> None:
         for name, repeated, optional, inside in nodes:
             if name == "#":
                 if inside is not None and not optional and not repeated:
                     constant.append(inside)
-                elif inside is None:
+                if inside is None or copies:
                     # Text in a paragraph counts for the element around the paragraph.
-                    holder = above if re.match(r"(p|h\d|li|blockquote|pre)\b", parent) else parent
-                    scores[holder] = scores.get(holder, 0) + 1
+                    count(path[:-1] if re.match(r"(p|h\d|li|blockquote|pre)\b", path[-1]) else path, 1)
                 continue
-            if name.split(".")[0] in ASIDE or not ASIDE_WORDS.isdisjoint(name.split(".")[1:]):
+            tag, always = name.split(".")[0], everywhere and not optional
+            if tag == "head":
+                asides.add(name)
                 continue
-            if name.split(".")[0] in MAIN:
-                named.append(name)
-            walk(inside, name, parent)
-            if repeated and name.split(".")[0] == "p":
-                scores[parent] = scores.get(parent, 0) + 3
-
-    walk(wrapper, "", "")
-    if named:
-        return min(named, key=lambda n: MAIN.index(n.split(".")[0])), []
+            if hinted(name) and (not inside_main or tag in ASIDE or always and not holds(inside, "h1")):
+                asides.add(name)
+            if tag in MAIN:
+                named.append((sum(map(hinted, path)), MAIN.index(tag), name))
+            walk(inside, (*path, name), inside_main or tag in MAIN, always or tag in MAIN and not inside_main)
+            if repeated and tag == "p":
+                count(path, 3)
+
+    walk(wrapper, ("",), False, False)
+    best = max(scores, key=lambda k: scores[k], default="")
+    around = paths.get(best, ("",))
+    asides.difference_update(around)
+    if named and min(named)[0] <= sum(map(hinted, around)):
+        root = min(named)[2]
+        return root, [], sorted(asides - {root})
     # Without changing slots all pages are copies, and none of their text is a template's.
-    return max(scores, key=lambda k: scores[k]), constant if any(scores.values()) else []
+    return (best if not copies or scores.get(best, 0) >= 3 else ""), [] if copies else constant, sorted(asides)
 
 
-def main_text(page: str | None, root: str = "", template: Iterable[int] = ()) -> str:
-    """Text blocks of the page's ``root`` elements, without asides and template texts.
+def main_text(page: str | None, root: str = "", template: Iterable[int] = (), asides: Iterable[str] = ()) -> str:
+    """Text blocks of the page's ``root`` elements, without ``asides`` and template texts.
 
-    A page without such an element is read whole.
+    Of several such elements, those with the fewest hinted elements around them count:
+    the others are teasers. A page without such an element is read whole.
     """
-    inside, everything = [], []
+    inside: dict[int, list[str]] = {}
+    everything: list[str] = []
     labels: list[str] = []
-    asides: list[int] = []
+    hints: list[int] = []
+    dropped: list[int] = []
     roots: list[int] = []
-    template = set(template)
+    template, asides = set(template), set(asides)
     for kind, value in blocks(page):
         if kind == "open":
-            name, aside = value
-            if aside or name.split(".")[0] == "header" and "article" not in {x.split(".")[0] for x in labels}:
-                asides.append(len(labels))
-            elif name == root:
+            name, hint = value
+            if name == root and not roots:
+                # What holds the article is no aside.
                 roots.append(len(labels))
+                around, outer, dropped = len(hints), dropped, []
+            elif name in asides or name.split(".")[0] == "header" and "article" not in {x.split(".")[0] for x in labels}:
+                dropped.append(len(labels))
+            if hint:
+                hints.append(len(labels))
             labels.append(name)
         elif kind == "close":
             del labels[value:]
-            while asides and asides[-1] >= value:
-                asides.pop()
-            while roots and roots[-1] >= value:
+            if roots and roots[-1] >= value:
                 roots.pop()
-        elif not asides and text_key(value) not in template:
-            everything.append(value)
+                dropped = outer
+            for depths in (hints, dropped):
+                while depths and depths[-1] >= value:
+                    depths.pop()
+        elif not dropped and text_key(value) not in template:
             if roots:
-                inside.append(value)
-    return "\n".join(inside or everything)
+                inside.setdefault(around, []).append(value)
+            everything.append(value)
+    return "\n".join(inside[min(inside)] if inside else everything)
 
 
 # ------------------------------------------------------------------ distribution
 
 def infer_wrappers(pages: DataFrame, host: Column, html_col: str = "html", held_hosts: int = 5_000) -> DataFrame:
-    """(host, root, template): where the pages of each host hold their article.
+    """(host, root, template, asides): where the pages of each host hold their article.
 
     Every page takes part. A task aligns its pages host by host and passes on one
     wrapper for each host (and starts anew after ``held_hosts`` hosts), so a host has
@@ -273,10 +315,11 @@ def infer_wrappers(pages: DataFrame, host: Column, html_col: str = "html", held_
     found = (found.withColumn("part", part).groupBy("host", "part").applyInArrow(merge, f"{schema}, part int")
              .drop("part").groupBy("host").applyInArrow(merge, schema))
 
-    @F.arrow_udf("struct<root: string, template: array<bigint>>")
+    @F.arrow_udf("struct<root: string, template: array<bigint>, asides: array<string>>")
     def rules(wrappers: pa.Array) -> pa.Array:
-        return pa.array([dict(zip(("root", "template"), rule(json.loads(w.as_py())))) for w in wrappers],
-                        pa.struct([("root", pa.string()), ("template", pa.list_(pa.int64()))]))
+        return pa.array([dict(zip(("root", "template", "asides"), rule(json.loads(w.as_py())))) for w in wrappers],
+                        pa.struct([("root", pa.string()), ("template", pa.list_(pa.int64())),
+                                   ("asides", pa.list_(pa.string()))]))
 
     return found.select("host", rules("wrapper").alias("rule")).select("host", "rule.*")
 
@@ -288,13 +331,14 @@ def extract_text(pages: DataFrame, host: Column, html_col: str = "html") -> Data
     blocks are joined by line ends. A null page is empty, and pages with a null host
     share a wrapper.
     """
-    wrappers = broadcast_if_small(checkpoint(infer_wrappers(pages, host, html_col)).toDF("_host", "_root", "_template"))
+    wrappers = broadcast_if_small(checkpoint(infer_wrappers(pages, host, html_col)).toDF(
+        "_host", "_root", "_template", "_asides"))
 
     @F.arrow_udf("string")
-    def text(page: pa.Array, root: pa.Array, template: pa.Array) -> pa.Array:
-        return pa.array([main_text(p.as_py(), r.as_py() or "", t.as_py() or ())
-                         for p, r, t in zip(page, root, template)], pa.string())
+    def text(page: pa.Array, root: pa.Array, template: pa.Array, asides: pa.Array) -> pa.Array:
+        return pa.array([main_text(p.as_py(), r.as_py() or "", t.as_py() or (), a.as_py() or ())
+                         for p, r, t, a in zip(page, root, template, asides)], pa.string())
 
     return (pages.join(wrappers, host.cast("string").eqNullSafe(F.col("_host")), "left")
             .select(*[pages[c] for c in pages.columns],
-                    text(pages[html_col].cast("string"), F.col("_root"), F.col("_template")).alias("_text")))
+                    text(pages[html_col].cast("string"), F.col("_root"), F.col("_template"), F.col("_asides")).alias("_text")))

@@ -41,6 +41,32 @@ def test_text_by_host(spark):
     assert wrappers.extract_text(pages.limit(0), F.col("host")).count() == 0
 
 
+def texts_of(pages):
+    """The texts of one host's pages."""
+    wrapper = wrappers.page_tree(pages[0])
+    for p in pages[1:]:
+        wrapper = wrappers.align(wrapper, wrappers.page_tree(p))
+    return [wrappers.main_text(p, *wrappers.rule(wrapper)) for p in pages]
+
+
+def test_names_alone_make_no_aside():
+    story = [f"<h1>T{i}</h1><p>a{i}</p><p>b{i}</p>" for i in range(4)]
+    expected = [f"T{i}\na{i}\nb{i}" for i in range(4)]
+    comments = [f'<div id="comments"><p>c{i}</p><p>d{i}</p></div>' for i in range(4)]
+    for before, after in (('<div class="layout has-sidebar"><article>', "</article>{}</div>"),
+                          ('<article class="post comments-open">', "</article>{}"),
+                          ('<form id="page"><main>', "</main>{}</form>"),
+                          ('<div class="layout has-sidebar"><div class="story">', "</div>{}</div>"),
+                          ('<article><div class="body with-sidebar">', "</div>{}</article>"),
+                          ('<article><header class="entry-header"></header>', "{}</article>")):
+        pages = [f"<body><p>Skip</p>{before}{s}{after.format(c)}</body>" for s, c in zip(story, comments)]
+        assert texts_of(pages) == expected, before
+    assert texts_of([f'<div class="has-sidebar"><article>{story[0]}</article></div>']) == expected[:1]
+    headed = [f"<article>{s}</article>" for s in story]
+    headed[2] = headed[2].replace("</article>", '<h2 id="related-work">Related work</h2><p>x</p></article>')
+    assert texts_of(headed) == [*expected[:2], expected[2] + "\nRelated work\nx", expected[3]]
+
+
 def test_alignment_makes_optional_and_repeated_groups():
     a = wrappers.page_tree("<body><h1>x</h1><p>1</p><p>2</p></body>")
     b = wrappers.page_tree("<body><h1>x</h1><table></table><p>3</p></body>")
