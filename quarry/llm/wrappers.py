@@ -41,8 +41,11 @@ ASIDE_WORDS = set("ad ads advert advertisement advertising banner breadcrumb bre
                   "widget".split())
 MAIN = ("article", "main")
 
-# [label, repeated, optional, children]; a text slot has the label "#" and its constant text's hash or None.
+# [label, repeated, optional, children]. A text slot has the label "#" and, instead of children, the hash of
+# the text that all pages have there, None if the text changes, or a list of these for a repeated slot.
+# An article element starts with a slot for all its texts, since those between paragraphs shift from page to page.
 Node = list[Any]
+ALL = "#all"
 
 
 def hinted(name: str) -> bool:
@@ -53,7 +56,12 @@ def hinted(name: str) -> bool:
 
 @lru_cache(maxsize=4096)
 def label(name: str, attributes: str) -> tuple[str, bool]:
-    """An element's name with its class, and whether that hints at text beside the article."""
+    """An element's name with its class, and whether that hints at text beside the article.
+
+    Article elements go by their name alone, since their classes tell posts apart.
+    """
+    if name in MAIN:
+        return name, False
     words = WORDS.findall(" ".join("".join(m) for m in NAMES.findall(attributes)).lower())
     full = ".".join([name, *words])
     return full, hinted(full)
@@ -105,16 +113,28 @@ def blocks(page: str | None) -> Iterator[tuple[str, Any]]:
 
 # --------------------------------------------------------------------- alignment
 
-def unify(a: Node, b: Node) -> Node:
+def slot(a: Any, b: Any, one_page: bool) -> Any:
+    """Contents of a text slot that covers two: all texts of one page, or what two pages share."""
+    if a == b:
+        return a
+    x, y = (set(v) if isinstance(v, list) else {v} for v in (a, b))
+    found = x | y if one_page else x & y | {None}
+    return found.pop() if len(found) == 1 else sorted(found, key=lambda v: -1 if v is None else v)
+
+
+def unify(a: Node, b: Node, one_page: bool = False) -> Node:
     """One node that covers both; they have the same label."""
-    inside = (a[3] if a[3] == b[3] else None) if a[0] == "#" else align(a[3], b[3])
+    inside = slot(a[3], b[3], one_page) if a[0] in ("#", ALL) else align(a[3], b[3], one_page)
     return [a[0], a[1] or b[1], a[2] or b[2], inside]
 
 
-def align(a: list[Node], b: list[Node]) -> list[Node]:
-    """Align two sequences of nodes; nodes that only one has become optional."""
+def align(a: list[Node], b: list[Node], one_page: bool = False) -> list[Node]:
+    """Align two sequences of nodes; nodes that only one has become optional.
+
+    ``one_page`` says that both repeat each other on the same pages.
+    """
     if len(a) == len(b) and all(x[0] == y[0] for x, y in zip(a, b)):
-        return [unify(x, y) for x, y in zip(a, b)]
+        return [unify(x, y, one_page) for x, y in zip(a, b)]
     n, m = len(a), len(b)
     best = [[0] * (m + 1) for _ in range(n + 1)]
     for i in range(n - 1, -1, -1):
@@ -123,7 +143,7 @@ def align(a: list[Node], b: list[Node]) -> list[Node]:
     out, i, j = [], 0, 0
     while i < n or j < m:
         if i < n and j < m and a[i][0] == b[j][0]:
-            out.append(unify(a[i], b[j]))
+            out.append(unify(a[i], b[j], one_page))
             i, j = i + 1, j + 1
         elif j == m or i < n and best[i + 1][j] >= best[i][j + 1]:
             out.append([a[i][0], a[i][1], True, a[i][3]])
@@ -141,7 +161,7 @@ def fold(nodes: list[Node], longest: int = 4) -> list[Node]:
         out.append(node)
         for k in range(1, longest + 1):
             if len(out) >= 2 * k and all(x[0] == y[0] for x, y in zip(out[-2 * k:-k], out[-k:])):
-                group = [[*unify(x, y)[:1], True, x[2] or y[2], unify(x, y)[3]]
+                group = [[x[0], True, x[2] or y[2], unify(x, y, one_page=True)[3]]
                          for x, y in zip(out[-2 * k:-k], out[-k:])]
                 del out[-2 * k:]
                 out += group
@@ -157,17 +177,23 @@ def page_tree(page: str | None) -> list[Node]:
     """A page as a wrapper that matches only pages like it."""
     stack: list[list[Node]] = [[]]
     labels: list[str] = []
+    texts: list[int] = []
+    starts: list[int] = []
 
     def close(depth: int) -> None:
         while len(labels) > depth:
-            inside = fold(stack.pop())
-            stack[-1].append([labels.pop(), False, False, inside])
+            inside, name, start = fold(stack.pop()), labels.pop(), starts.pop()
+            if name in MAIN and (own := sorted(set(texts[start:]))):
+                inside.insert(0, [ALL, False, False, own if len(own) > 1 else own[0]])
+            stack[-1].append([name, False, False, inside])
 
     for kind, value in blocks(page):
         if kind == "text":
-            stack[-1].append(["#", False, False, text_key(value)])
+            texts.append(text_key(value))
+            stack[-1].append(["#", False, False, texts[-1]])
         elif kind == "open":
             labels.append(value[0])
+            starts.append(len(texts))
             stack.append([])
         else:
             close(value)
@@ -176,12 +202,36 @@ def page_tree(page: str | None) -> list[Node]:
 
 
 def holds(nodes: list[Node], tag: str) -> bool:
-    return any(n[0] != "#" and (n[0].split(".")[0] == tag or holds(n[3], tag)) for n in nodes)
+    return any(n[0] not in ("#", ALL) and (n[0].split(".")[0] == tag or holds(n[3], tag)) for n in nodes)
 
 
 def changes(nodes: list[Node]) -> bool:
     """Whether pages differ in a text of these nodes."""
-    return any(n[3] is None if n[0] == "#" else changes(n[3]) for n in nodes)
+    return any(n[3] is None or isinstance(n[3], list) and None in n[3] if n[0] in ("#", ALL) else changes(n[3])
+               for n in nodes)
+
+
+def fixed(nodes: list[Node]) -> Iterator[int]:
+    """Hashes of the texts that all pages with these nodes have."""
+    for name, _, optional, inside in nodes:
+        if name not in ("#", ALL):
+            yield from () if optional else fixed(inside)
+        elif not optional:
+            yield from (v for v in (inside if isinstance(inside, list) else [inside]) if v is not None)
+
+
+def template_texts(nodes: list[Node], root: str) -> set[int]:
+    """Hashes of the texts that all ``root`` elements of a host have.
+
+    Where nothing changes, the pages are copies, and none of their text is a template's.
+    """
+    found: set[int] = set()
+    for name, _, _, inside in nodes:
+        if name == root and changes(inside):
+            found.update(fixed(inside))
+        elif name not in ("#", ALL):
+            found |= template_texts(inside, root)
+    return found
 
 
 def rule(wrapper: list[Node]) -> tuple[str, list[int], list[str]]:
@@ -194,7 +244,6 @@ def rule(wrapper: list[Node]) -> tuple[str, list[int], list[str]]:
     """
     scores: dict[str, float] = {}
     paths: dict[str, tuple[str, ...]] = {}
-    constant: list[int] = []
     named: list[tuple[int, int, str]] = []
     asides: set[str] = set()
     copies = not changes(wrapper)
@@ -206,10 +255,10 @@ def rule(wrapper: list[Node]) -> tuple[str, list[int], list[str]]:
 
     def walk(nodes: list[Node], path: tuple[str, ...], inside_main: bool, everywhere: bool) -> None:
         for name, repeated, optional, inside in nodes:
+            if name == ALL:
+                continue
             if name == "#":
-                if inside is not None and not optional and not repeated:
-                    constant.append(inside)
-                if inside is None or copies:
+                if copies or changes([["#", repeated, optional, inside]]):
                     # Text in a paragraph counts for the element around the paragraph.
                     count(path[:-1] if re.match(r"(p|h\d|li|blockquote|pre)\b", path[-1]) else path, 1)
                 continue
@@ -231,9 +280,11 @@ def rule(wrapper: list[Node]) -> tuple[str, list[int], list[str]]:
     asides.difference_update(around)
     if named and min(named)[0] <= sum(map(hinted, around)):
         root = min(named)[2]
-        return root, [], sorted(asides - {root})
-    # Without changing slots all pages are copies, and none of their text is a template's.
-    return (best if not copies or scores.get(best, 0) >= 3 else ""), [] if copies else constant, sorted(asides)
+    else:
+        root = best if not copies or scores.get(best, 0) >= 3 else ""
+    # Pages without the article element are read whole, so texts around it count as well.
+    template = template_texts([["", False, False, wrapper]], "") | template_texts(wrapper, root)
+    return root, sorted(template), sorted(asides - {root})
 
 
 def main_text(page: str | None, root: str = "", template: Iterable[int] = (), asides: Iterable[str] = ()) -> str:
@@ -290,8 +341,9 @@ def infer_wrappers(pages: DataFrame, host: Column, html_col: str = "html", held_
         for batch in batches:
             for part in text_slices(batch):
                 for name, page in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    tree = page_tree(page)
-                    held[name] = align(held[name], tree) if name in held else tree
+                    # A page without text says nothing about the others.
+                    if tree := page_tree(page):
+                        held[name] = align(held[name], tree) if name in held else tree
             if len(held) > held_hosts:
                 yield rows(held)
                 held = {}

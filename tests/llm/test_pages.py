@@ -67,6 +67,16 @@ def test_names_alone_make_no_aside():
     assert texts_of(headed) == [*expected[:2], expected[2] + "\nRelated work\nx", expected[3]]
 
 
+def test_template_texts_inside_articles():
+    notice = "<p>Sign up for our letter</p><div><b>All rights</b> reserved</div>"
+    pages = [f'<article class="post{" featured" * (i == 2)}"><h1>T{i}</h1>{"".join(f"<p>a{i}.{k}</p>" for k in range(i + 1))}'
+             f'{"<table><tr><td>only here</td></tr></table>" * (i == 1)}{notice}</article>' for i in range(5)]
+    pages.append("<div><p>front page</p></div>")
+    expected = ["\n".join([f"T{i}", *[f"a{i}.{k}" for k in range(i + 1)], *["only here"] * (i == 1)]) for i in range(5)]
+    assert texts_of(pages) == [*expected, "front page"]
+    assert texts_of(pages[:1]) == ["T0\na0.0\nSign up for our letter\nAll rights reserved"]
+
+
 def test_alignment_makes_optional_and_repeated_groups():
     a = wrappers.page_tree("<body><h1>x</h1><p>1</p><p>2</p></body>")
     b = wrappers.page_tree("<body><h1>x</h1><table></table><p>3</p></body>")
