@@ -17,11 +17,11 @@ def _key(line: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, site: Column, text_col: str = "text",
-                      max_share: float = 0.1, min_pages: int = 10) -> DataFrame:
+                      max_share: float = 0.1, min_pages: int = 2) -> DataFrame:
     """(site, line): hashes of the lines on more than ``max_share`` of a site's pages.
 
     A line counts once a page, whatever white space surrounds it, and needs
-    ``min_pages`` pages, so that small sites keep what two pages share. Pages with
+    ``min_pages`` pages, since a line on a single page is not repeated. Pages with
     the same text count as one: copies of a page don't make its lines boilerplate.
     """
     text = F.col(text_col).cast("string")
@@ -39,7 +39,7 @@ def boilerplate_lines(docs: DataFrame, site: Column, text_col: str = "text",
 
 
 def remove_boilerplate(docs: DataFrame, site: Column, text_col: str = "text",
-                       max_share: float = 0.1, min_pages: int = 10) -> DataFrame:
+                       max_share: float = 0.1, min_pages: int = 2) -> DataFrame:
     """``docs`` with the boilerplate lines of their site taken out of ``text_col``.
 
     All rows and columns stay, in the order of their remaining lines. A text made of

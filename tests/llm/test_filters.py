@@ -98,6 +98,13 @@ def test_line_removal_equals_direct_counts(spark):
     assert "menu" not in texts[1] and texts[900] == "one page\ncopied often"
 
 
+def test_small_sites_lose_repeated_lines(spark):
+    rows = [(10 * n + i, f"menu\nown {n} {i}", f"site{n}") for n in (1, 2, 3, 9) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in lines.remove_boilerplate(docs, docs["source"]).collect()}
+    assert found == {i: text if site == "site1" else text[5:] for i, text, site in rows}
+
+
 def plain_alignment(item, passage):
     """Smith-Waterman by its definition."""
     h = np.zeros((len(item) + 1, len(passage) + 1), int)
