@@ -52,3 +52,27 @@ def test_sets_equal_the_definition(spark):
         a, b = sets[r.id], sets[r.id + 1]
         exact = len(a & b) / len(a | b)
         assert abs(r.like - exact) < 1e-9 or r.like == 0 and exact < 0.05
+
+
+def test_near_copies_anywhere_share_a_class(spark):
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(300)]
+    texts = []
+    for _ in range(25):
+        base = [rng.choice(["the", "of", "und", *rng.sample(words, 3)]) for _ in range(rng.randrange(10, 90))]
+        for _ in range(rng.randrange(1, 6)):
+            copy = [rng.choice(words) if rng.random() < 0.08 else w for w in base]
+            texts.append(" ".join(copy[:rng.randrange(len(copy) // 2, len(copy) + 1)]))
+    texts += [None, "", "alone", "Alone!", texts[0]]
+    rng.shuffle(texts)
+    docs = spark.createDataFrame([(i or None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    for least in (0.5, 0.7):
+        found = {r.doc_id or 0: r.class_id for r in spotsigs.similar_documents(docs, least=least).collect()}
+        sets, group = [spots(t) for t in texts], list(range(len(texts)))
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                if len(a & b) >= least * len(a | b) - 1e-9:
+                    group = [group[j] if g == group[i] else g for g in group]
+        assert len(found) == len(texts) > len(set(group)) > 10
+        assert len(set(zip(group, (found[i] for i in range(len(texts)))))) == len(set(group)) == len(set(found.values()))
+    assert spotsigs.similar_documents(docs.limit(0)).count() == 0
