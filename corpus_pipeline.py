@@ -24,16 +24,28 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return lines.remove_boilerplate(docs, docs["source"]).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, which tells rows apart whose ``doc_id`` is null or repeated.
+
+    Keys ascend by ``doc_id``, nulls last. They hold the place of a row, so ``docs`` must
+    be a stored table, whose rows stay in place.
+    """
+    return docs.withColumn("_key", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row")))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows without an id stay."""
-    groups = simhash.near_duplicates(docs, width=3, max_distance=2)
-    return without_ids(docs, groups.filter("doc_id != component_id").select("doc_id"))
+    """The row with the smallest id of each near-duplicate group."""
+    rows = with_keys(docs)
+    groups = simhash.near_duplicates(rows, id_col="_key", width=3, max_distance=2)
+    return without_ids(rows, groups.filter("_key != component_id").select("_key"), "_key").drop("_key")
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = decontaminate.contaminated(docs, read(spark, data_dir, "benchmark"))
-    return without_ids(docs, found.select("doc_id").distinct())
+    rows = with_keys(docs)
+    found = decontaminate.contaminated(rows, read(spark, data_dir, "benchmark"), id_col="_key")
+    return without_ids(rows, found.select("_key").distinct(), "_key").drop("_key")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -30,3 +30,16 @@ def test_jobs_cover_all_documents(spark, sf0001):
     packed = jobs.packed_documents(spark, sf0001).groupBy("doc_id").sum("length")
     digests = jobs.token_file_digests(spark, sf0001).select("doc_id", "n_tokens")
     assert digests.exceptAll(packed).count() == 0 and packed.count() == n
+
+
+def test_rows_without_own_ids_are_removed_too(spark, scratch):
+    item = "seven grey herons stood along the frozen canal while nobody in town was awake"
+    other = "an entirely different text about growing tomatoes on a small balcony in the north"
+    rows = [(None, other), (None, other), (5, other), (5, other), (None, item), (7, item + " today"), (8, "short note")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    clean = corpus_pipeline.remove_benchmark_copies(spark, docs, scratch)
+    assert clean.columns == docs.columns and sorted(r.text for r in clean.collect()) == sorted([other] * 4 + ["short note"])
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch).collect()
+    assert [r.doc_id for r in single if r.text == other] == [5]
