@@ -2,6 +2,6 @@
 
 Each module holds one operator: quality scores, line de-duplication, SimHash
 near-duplicates, benchmark decontamination, packing, token files, toxicity,
-HTML extraction, document fingerprints and WARC archives. ``jobs`` applies them
-to whole tables.
+HTML extraction, document fingerprints, WARC archives, periodic runs of words,
+ranked lexical search and chat formatting. ``jobs`` applies them to whole tables.
 """

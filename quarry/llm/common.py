@@ -10,6 +10,7 @@ from quarry.sources.tables import table_path
 
 BROADCAST_ROWS = 500_000
 TEXT_BATCH_ROWS = 1000
+TEXT_BATCH_BYTES = 1 << 24
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,13 +25,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def text_batches(df: DataFrame) -> DataFrame:
-    """``df``, after making the session hand rows to Python at most 1000 at a time.
+    """``df``, after making the session hand texts to Python in batches of at most 1000 rows and 16 MB.
 
-    Spark's default of 10,000 rows takes tens of megabytes of text in each worker.
+    Spark's default of 10,000 rows takes tens of megabytes of text in each worker. Smaller
+    limits that the session has stay.
     """
-    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(conf.get(key)) <= TEXT_BATCH_ROWS:
-        conf.set(key, str(TEXT_BATCH_ROWS))
+    conf = df.sparkSession.conf
+    for key, most in (("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_BATCH_ROWS),
+                      ("spark.sql.execution.arrow.maxBytesPerBatch", TEXT_BATCH_BYTES)):
+        if not 0 < int(conf.get(key).rstrip("b")) <= most:
+            conf.set(key, str(most))
     return df
 
 

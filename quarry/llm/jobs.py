@@ -10,6 +10,7 @@ from quarry.llm import (
     lines,
     packing,
     quality,
+    ranking,
     simhash,
     tokens,
     toxicity,
@@ -74,6 +75,11 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    return ranking.best_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page, found by its host's wrapper."""
     pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
