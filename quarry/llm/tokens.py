@@ -14,7 +14,7 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, compress
+from itertools import chain, compress, islice
 from operator import not_
 
 import numpy as np
@@ -49,12 +49,6 @@ def tokenizer_spec(path: str | None = None) -> str:
         return f.read()
 
 
-def _cut(ids: bytes, ends: np.ndarray) -> Iterator[bytes]:
-    """``ids`` in slices that end after so many ids."""
-    places = (np.asarray(ends, np.int64) * 4).tolist()
-    return map(ids.__getitem__, map(slice, [0, *places[:-1]], places))
-
-
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, each new word only once.
 
@@ -69,12 +63,12 @@ class Encoder:
         self.whole = Tokenizer.from_str(spec)
         self.whole.no_truncation()
         self.added = [t.content for t in self.whole.get_added_tokens_decoder().values()]
-        self.parts_only = Tokenizer(self.whole.model)
+        self.model = self.whole.model
         kind = str(self.whole.pre_tokenizer)
         self.by_word = (kind.startswith("ByteLevel(") and "add_prefix_space=False" in kind
                         and "use_regex=True" in kind and self.whole.normalizer is None)
+        # A word stands for itself after a space; with a space before it, for itself alone.
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
     @property
     def id_bytes(self) -> int:
@@ -84,55 +78,47 @@ class Encoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn_parts(self, unknown: list[str]) -> None:
-        found = self.parts_only.encode(
-            [p.encode().decode("latin-1").translate(BYTE_CHARS) for p in unknown],
-            is_pretokenized=True, add_special_tokens=False)
-        ends = np.searchsorted(np.array(found.word_ids), np.arange(len(unknown)), "right")
-        self.parts.update(zip(unknown, _cut(np.array(found.ids, "<u4").tobytes(), ends), strict=True))
-
-    def _learn(self, new: list[str]) -> None:
-        """Ids of words; a word that starts a text is written with a space before it."""
-        first = [w for w in new if w[0] == " "]
-        later = [w for w in new if w[0] != " "]
-        # Each later word starts at the only space it has.
-        parts = PATTERN.findall(" " + " ".join(later)) if later else []
-        starts = [i for i, part in enumerate(parts) if part[0] == " "]
-        for word in first:
-            starts.append(len(parts))
-            parts += PATTERN.findall(word[1:])
-        if len(self.parts) > self.cached_words:
-            self.parts = {p: self.parts[p] for p in self.parts.keys() & set(parts)}
-        unknown = list(set(parts).difference(self.parts))
-        for i in range(0, len(unknown), 5000):
-            self._learn_parts(unknown[i:i + 5000])
-        ids = list(map(self.parts.__getitem__, parts))
-        before = np.concatenate(([0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))))) // 4
-        ends = before[np.array([*starts[1:], len(parts)], np.int64)] if starts else []
-        self.words.update(zip(later + first, _cut(b"".join(ids), ends), strict=True))
+    def _learn(self, word: str) -> bytes:
+        """Ids of a new word; the model encodes each of its parts by itself, and each part is a word too."""
+        text = word[1:] if word[0] == " " else " " + word
+        if word[-1] in ".,:;!?" and word[:-1].isalpha():
+            ids = (self.words.get(word[:-1]) or self._learn(word[:-1])) + (
+                self.words.get(" " + word[-1]) or self._learn(" " + word[-1]))
+        elif word.isalpha() or len(parts := PATTERN.findall(text)) == 1:
+            shown = "Ġ" + word if word.isascii() and word.isalpha() else (
+                text.encode().decode("latin-1").translate(BYTE_CHARS))
+            found = [t.id for t in self.model.tokenize(shown)]
+            ids = struct.pack(f"<{len(found)}I", *found)
+        else:
+            keys = [p[1:] if p[0] == " " else " " + p for p in parts]
+            ids = b"".join([self.words.get(k) or self._learn(k) for k in keys])
+        self.words[word] = ids
+        return ids
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null is an empty text."""
         texts = [t or "" for t in texts]
         if not self.by_word:
             return [self._whole(t) for t in texts]
-        split, found, gaps = [t.split(" ") for t in texts], [], []
+        split, found, new = [t.split(" ") for t in texts], [], set()
         if len(self.words) > self.cached_words:
-            # Words that these texts use again are likely to return; most others occurred once.
-            self.words = {w: self.words[w] for w in self.words.keys() & set(chain.from_iterable(split))}
-        new: set[str] = set()
+            # Frequent words were met early; most of the later ones occurred once. Words in use stay too.
+            kept = chain(self.words.keys() & set(chain.from_iterable(split)), islice(self.words, self.cached_words // 2))
+            self.words = {w: self.words[w] for w in kept}
         for words in split:
             words[0] = " " + words[0]
             ids = list(map(self.words.get, words))
-            found.append(ids)
-            gaps.append(list(compress(range(len(ids)), map(not_, ids))))
-            new.update(map(words.__getitem__, gaps[-1]))
-        self._learn([w for w in new if w and (w[0] == " " or not w[0].isspace())])
+            gaps = list(compress(range(len(ids)), map(not_, ids)))
+            new.update(map(words.__getitem__, gaps))
+            found.append((ids, gaps))
+        for word in new:
+            if word and (word[0] == " " or not word[0].isspace()):
+                self._learn(word)
         out = []
-        for text, words, ids, gap in zip(texts, split, found, gaps, strict=True):
-            for i in gap:
+        for text, words, (ids, gaps) in zip(texts, split, found, strict=True):
+            for i in gaps:
                 ids[i] = self.words.get(words[i])
-            whole = gap and None in ids or any(token in text for token in self.added)
+            whole = gaps and None in ids or any(token in text for token in self.added)
             out.append(self._whole(text) if whole else b"".join(ids))
         return out
 
