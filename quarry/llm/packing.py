@@ -151,7 +151,8 @@ def pack(pieces: DataFrame, size: int = 1024, island_pieces: int = 20_000,
     pieces = checkpoint(pieces.withColumn("row", F.monotonically_increasing_id()))
     short = pieces.filter(F.col("length") < size)
     islands = max(1, -(-short.count() // island_pieces))
-    dealt = short.withColumn("island", F.pmod(F.xxhash64("row"), F.lit(islands)))
+    # A stated number of partitions stays, so that small islands don't end up in one task.
+    dealt = short.withColumn("island", F.pmod(F.xxhash64("row"), F.lit(islands))).repartition(islands, "island")
 
     def lengths_of(table: pa.Table) -> list[int]:
         return table.column("length").to_pylist()
