@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import shared_dir
@@ -227,6 +227,26 @@ def edge_betweenness(edges: DataFrame, split: str = "equal",
             .agg((F.sum("credit") / 2.0).alias("betweenness")))
 
 
+def sampled_edge_betweenness(edges: DataFrame, sources: int = 256, seed: int = 0) -> DataFrame:
+    """(u, v, betweenness, n_sources): ``edge_betweenness`` estimated from a sample of each component.
+
+    In a component of N vertices, min(sources, N) are drawn at random and searched from,
+    and their credits count N / min(sources, N) times. That is exact where all vertices
+    are searched from; elsewhere the expected value of each edge is its exact score. The
+    work grows with the edges times the sources, not with the square of the graph.
+    """
+    parts = _checkpoint(connected_components(edges))
+    draw = Window.partitionBy("component").orderBy(F.xxhash64("person", F.lit(seed)), "person")
+    drawn = _checkpoint(parts.withColumn("_place", F.row_number().over(draw)).filter(F.col("_place") <= sources)
+                        .select(F.col("person").alias("source")))
+    # Each search stays in its source's component, so the sums of a component can be scaled afterwards.
+    credits = _credits(edges, drawn, "equal")
+    used = F.least("size", F.lit(sources))
+    return (edges.join(parts.withColumnRenamed("person", "u"), "u").join(credits, ["u", "v"], "left")
+            .select("u", "v", (F.coalesce("credit", F.lit(0.0)) * F.col("size") / used / 2.0).alias("betweenness"),
+                    used.cast("int").alias("n_sources")))
+
+
 def _credits(edges: DataFrame, sources: DataFrame, split: str) -> DataFrame:
     """(u, v, credit) that the searches from ``sources`` give to each edge.
 
