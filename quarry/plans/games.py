@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from quarry.functions.names import ngram_key_of, ngram_text, token_key
 from quarry.operators import names as ops
+from quarry.operators.graph import connected_components
 from quarry.operators.lsh import text_near_duplicates
 from quarry.plans._common import materialize, output_dir
-from quarry.sources.sinks import write_csv, write_report
-from quarry.sources.tables import read_table
+from quarry.sources.sinks import write_csv, write_report, write_table
+from quarry.sources.tables import SCHEMAS, read_table
+from quarry.sources.text import import_csv, read_curated_clusters
 
 NGRAM_WIDTHS = range(2, 7)
 
@@ -137,6 +139,56 @@ def game_about_near_duplicates(spark: SparkSession, data_dir: str,
     return pairs.select(F.col("_a").alias("app_a"), F.col("_b").alias("app_b"), "jaccard")
 
 
+def game_title_resolution(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Listings grouped into titles by equal name keys and near-duplicate descriptions.
+
+    Listings with one key, or with one description, are tied to the first of them, so a large
+    group costs one link a member; only different descriptions are compared. ``canonical`` is
+    the name that most of a title's listings have, ties to the smallest.
+    """
+    listings = materialize(_catalogue(spark, data_dir).select(
+        "app_id", "name", token_key("name").alias("key"), F.sha2("about", 256).alias("text")))
+
+    def tied(col: str) -> DataFrame:
+        own = listings.select("app_id", col).filter(F.length(col) > 0)
+        first = own.groupBy(col).agg(F.min("app_id").alias("first"))
+        return own.join(first, col).select(F.col("first").alias("u"), F.col("app_id").alias("v"))
+
+    texts = materialize(tied("text"))
+    firsts = texts.filter("u = v").select(F.col("u").alias("app_id"))
+    different = _catalogue(spark, data_dir).join(firsts, "app_id", "left_semi")
+    alike = text_near_duplicates(different, "app_id", "about", threshold).select("_a", "_b")
+    links = materialize(tied("key").union(texts).union(alike).filter("u != v").distinct())
+    titles = connected_components(links).select(F.col("person").alias("app_id"), "component")
+    found = materialize(listings.join(titles, "app_id", "left").select(
+        "app_id", "name", F.coalesce("component", "app_id").alias("title_id")))
+    names = (found.filter(F.col("name").isNotNull()).groupBy("title_id", "name").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("title_id").agg(F.min(F.struct((-F.col("n")).alias("n"), "name"))["name"].alias("canonical")))
+    return found.join(names, "title_id", "left").select("app_id", "title_id", "canonical")
+
+
+def import_listings(spark: SparkSession, paths: str | list[str], out: str | None = None) -> DataFrame:
+    """Store listings from exported CSV files as a typed table, every text as it was."""
+    path = output_dir(spark, "listings", out)
+    write_table(import_csv(spark, paths, SCHEMAS["game_catalogue"]), path)
+    return spark.read.parquet(path)
+
+
+def curated_cluster_lines(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Curated name clusters as lines 'canonical:name(n),name(n)'; report sorted by canonical name.
+
+    Names come by n, the largest first, then by name. Clusters without a name are dropped.
+    """
+    curated = read_curated_clusters(spark, path).filter(F.size("choices") > 0)
+    ordered = F.array_sort(F.transform("choices", lambda c: F.struct((-c["n"]).alias("less"), c["name"].alias("name"))))
+    variants = F.transform(ordered, lambda c: F.struct(c["name"].alias("name"), (-c["less"]).alias("n")))
+    lines = ops.cluster_lines(curated.select(F.struct("title_ref", "canonical").alias("key"), "canonical",
+                                             variants.alias("variants")))
+    result = materialize(lines.select("key.title_ref", "key.canonical", "line"))
+    write_report(result, output_dir(spark, "curated_clusters", out), F.col("line"), ["canonical", "title_ref"])
+    return result
+
+
 GOLD_TITLE_PAIRS_SQL = """
 WITH m AS (SELECT DISTINCT title_ref, name FROM game_catalogue WHERE name IS NOT NULL)
 SELECT DISTINCT a.name AS name_a, b.name AS name_b
