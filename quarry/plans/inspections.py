@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.time import utc_month
+from quarry.functions.time import utc_date, utc_month
 from quarry.operators import profile
 from quarry.operators.cleaning import clean_grade, clean_id, split_valid, tag_reasons
-from quarry.operators.versioned import latest_per_key, merge_latest, read_current
+from quarry.operators.versioned import latest_per_key, merge_latest, read_current, version_name
 from quarry.plans._common import materialize, output_dir
-from quarry.sources.sinks import write_report, write_table, write_table_once
+from quarry.sources.sinks import write_report, write_table_once
 from quarry.sources.tables import TABLES, read_table
 
 CLEAN_COLUMNS = ["serial_number", "activity_date", "facility_id", "facility_name", "score",
@@ -206,8 +206,8 @@ def _cleaned_inspections(df: DataFrame) -> DataFrame:
 def ingest_inspections(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Validate scores, quarantine failures with a reason, write the distinct clean rows.
 
-    Writes ``<out>/clean`` and ``<out>/quarantine``; both are deterministic, so a
-    rerun after a stop, into the same folder or a new one, gives the same tables.
+    Writes ``<out>/clean`` and ``<out>/quarantine``. A rerun keeps the tables that are
+    complete and writes the others anew beside what a stop left (see ``write_table_once``).
     """
     out = output_dir(spark, "ingest_inspections", out)
     tagged = tag_reasons(_inspections(spark, data_dir), [
@@ -217,8 +217,7 @@ def ingest_inspections(spark: SparkSession, data_dir: str, out: str | None = Non
     valid, bad = split_valid(tagged)
     clean = _cleaned_inspections(valid).select(*CLEAN_COLUMNS).distinct()
     write_table_once(bad.distinct(), os.path.join(out, "quarantine"))
-    write_table_once(clean, os.path.join(out, "clean"))
-    return spark.read.parquet(os.path.join(out, "clean"))
+    return spark.read.parquet(write_table_once(clean, os.path.join(out, "clean")))
 
 
 INGEST_INSPECTIONS_SQL = """
@@ -265,7 +264,8 @@ def ingest_violations(spark: SparkSession, data_dir: str, out: str | None = None
 
     The serial check is a semi-join against the distinct inspection serials
     (both sides grow with the data, so it shuffles); the code check joins the
-    broadcast code list. Missing points come from the code list.
+    broadcast code list. Missing points come from the code list. The checked rows are
+    computed once for both outputs; a rerun into the same folder keeps complete tables.
     """
     out = output_dir(spark, "ingest_violations", out)
     v = (read_table(spark, data_dir, "violations")
@@ -275,16 +275,15 @@ def ingest_violations(spark: SparkSession, data_dir: str, out: str | None = None
                .withColumn("_known_serial", F.lit(True)))
     codes = _codes(spark, data_dir).select("violation_code", F.col("points").alias("_code_points"))
     joined = v.join(serials, "serial_number", "left").join(codes, "violation_code", "left")
-    tagged = tag_reasons(joined, [
+    tagged = materialize(tag_reasons(joined, [
         ("unknown_inspection", F.col("_known_serial").isNull()),
         ("unknown_code", F.col("_code_points").isNull()),
-    ])
+    ]))
     valid, bad = split_valid(tagged)
     clean = (valid.withColumn("points", F.coalesce("points", "_code_points"))
              .select(*VIOLATION_COLUMNS).distinct())
-    write_table(bad.drop("_known_serial", "_code_points").distinct(), os.path.join(out, "quarantine"))
-    write_table(clean, os.path.join(out, "clean"))
-    return spark.read.parquet(os.path.join(out, "clean"))
+    write_table_once(bad.drop("_known_serial", "_code_points").distinct(), os.path.join(out, "quarantine"))
+    return spark.read.parquet(write_table_once(clean, os.path.join(out, "clean")))
 
 
 INGEST_VIOLATIONS_SQL = """
@@ -317,3 +316,86 @@ SELECT CAST(date_trunc('month', activity_date AT TIME ZONE 'UTC') AS DATE) AS mo
        CAST(count(*) AS BIGINT) AS n_inspections, avg(score) AS mean_score
 FROM cur WHERE score BETWEEN 0 AND 100 GROUP BY 1
 """
+
+
+def facility_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's latest score, the change since the one before, and the latest violations.
+
+    Only a facility's last two inspections are ranked and joined with their violation codes.
+    """
+    scored = materialize(current_inspections(_inspections(spark, data_dir)).filter(F.col("score").between(0, 100)))
+    latest_first = Window.partitionBy("facility_id").orderBy(F.desc("activity_date"), F.desc("serial_number"))
+    last_two = materialize(scored.withColumn("place", F.row_number().over(latest_first)).filter("place <= 2")
+                           .select("facility_id", "serial_number", "activity_date", "score", "place"))
+    counts = scored.groupBy("facility_id").agg(F.count(F.lit(1)).alias("n_inspections"))
+    last, before = F.col("place") == 1, F.col("place") == 2
+    standing = last_two.groupBy("facility_id").agg(
+        F.max(F.when(last, F.col("activity_date"))).alias("last_date"), F.max(F.when(last, F.col("score"))).alias("last_score"),
+        F.max(F.when(before, F.col("score"))).alias("_score_before"))
+    found = (read_table(spark, data_dir, "violations").select("serial_number", clean_id("violation_code").alias("code"))
+             .join(last_two, "serial_number").groupBy("facility_id", "code")
+             .agg(F.max(last).alias("in_last"), F.max(before).alias("in_before")).filter("in_last"))
+    critical = _codes(spark, data_dir).filter("severity = 'critical'").select(F.col("violation_code").alias("code"), "severity")
+    codes = found.join(critical, "code", "left").groupBy("facility_id").agg(
+        F.count(F.lit(1)).alias("n_codes"), F.count("severity").alias("n_critical"), F.count_if("in_before").alias("n_repeated"))
+    return (counts.join(standing, "facility_id").join(codes, "facility_id", "left").select(
+        "facility_id", "n_inspections", "last_date", "last_score",
+        (F.col("last_score") - F.col("_score_before")).alias("score_change"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_codes", "n_critical", "n_repeated")]))
+
+
+FACILITY_SCORECARD_SQL = f"""
+WITH cur AS (SELECT * FROM ({INSPECTIONS_CURRENT_SQL}) WHERE score BETWEEN 0 AND 100),
+r AS (SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY activity_date DESC, serial_number DESC) AS place,
+             count(*) OVER (PARTITION BY facility_id) AS n FROM cur),
+c AS (SELECT DISTINCT serial_number, upper(trim(violation_code, ' \t\n\r\f')) AS code FROM violations)
+SELECT a.facility_id, CAST(a.n AS BIGINT) AS n_inspections, a.activity_date AS last_date, a.score AS last_score,
+       a.score - b.score AS score_change,
+       (SELECT count(*) FROM c WHERE c.serial_number = a.serial_number) AS n_codes,
+       (SELECT count(*) FROM c JOIN violation_codes v ON v.violation_code = c.code AND v.severity = 'critical'
+        WHERE c.serial_number = a.serial_number) AS n_critical,
+       (SELECT count(*) FROM c JOIN c d ON d.code = c.code AND d.serial_number = b.serial_number
+        WHERE c.serial_number = a.serial_number) AS n_repeated
+FROM r a LEFT JOIN r b ON b.facility_id = a.facility_id AND b.place = 2 WHERE a.place = 1
+"""
+
+
+def monthly_report_restatement(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each month's figures when it ended and now, after late and corrected records.
+
+    Writes the report twice, each time as a version folder below ``out``: first with what
+    was known when each month ended, then with today's figures. The last version is the
+    report; it holds no line of the one before.
+    """
+    records = (_inspections(spark, data_dir).select("serial_number", "recorded_at", "activity_date", "score").distinct()
+               .withColumn("month", utc_month("activity_date")))
+    versions = Window.partitionBy("serial_number").orderBy("recorded_at", "activity_date", "score")
+    ended = F.add_months("month", 1)
+    replaced = F.lead("recorded_at").over(versions)
+    known = records.withColumn("_next", replaced).filter(F.col("score").between(0, 100)).select(
+        "month", "score", F.col("_next").isNull().alias("now"),
+        ((utc_date("recorded_at") < ended) & F.coalesce(utc_date("_next") >= ended, F.lit(True))).alias("first"))
+    result = materialize(known.filter("now or first").groupBy("month").agg(
+        F.count_if("first").alias("first_n"), F.avg(F.when(F.col("first"), F.col("score"))).alias("first_mean"),
+        F.count_if("now").alias("current_n"), F.avg(F.when(F.col("now"), F.col("score"))).alias("current_mean")))
+    folder = output_dir(spark, "monthly_report", out)
+    for kind in ("first", "current"):
+        line = F.format_string("%s: %d inspections, mean score %.2f", F.col("month").cast("string"),
+                               F.col(f"{kind}_n"), F.col(f"{kind}_mean"))
+        write_report(result.filter(F.col(f"{kind}_n") > 0), os.path.join(folder, version_name()), line, ["month"])
+    return result
+
+
+MONTHLY_REPORT_RESTATEMENT_SQL = """
+WITH r AS (SELECT DISTINCT serial_number, recorded_at, activity_date, score,
+                  date_trunc('month', activity_date AT TIME ZONE 'UTC') AS month FROM inspections),
+m AS (SELECT DISTINCT month FROM r),
+a AS (SELECT m.month, r.score, r.month AS own FROM m JOIN r ON r.recorded_at AT TIME ZONE 'UTC' < m.month + INTERVAL 1 MONTH
+      QUALIFY row_number() OVER (PARTITION BY m.month, serial_number ORDER BY recorded_at DESC) = 1),
+f AS (SELECT month, count(*) AS n, avg(score) AS mean FROM a WHERE own = month AND score BETWEEN 0 AND 100 GROUP BY month),
+l AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY serial_number ORDER BY recorded_at DESC) = 1),
+c AS (SELECT month, count(*) AS n, avg(score) AS mean FROM l WHERE score BETWEEN 0 AND 100 GROUP BY month)
+SELECT CAST(month AS DATE) AS month, CAST(COALESCE(f.n, 0) AS BIGINT) AS first_n, f.mean AS first_mean,
+       CAST(COALESCE(c.n, 0) AS BIGINT) AS current_n, c.mean AS current_mean
+FROM f FULL JOIN c USING (month)
+"""

@@ -58,13 +58,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def write_table_once(df: DataFrame, path: str) -> None:
-    """Parquet table at ``path``, unless an earlier run completed it.
+def write_table_once(df: DataFrame, path: str) -> str:
+    """Parquet table at ``path``, unless an earlier run completed it; returns its folder.
 
-    For results that come out the same each time. A run that stopped has committed no
-    files, so the next one adds all of them.
+    A table counts once Spark has marked it complete. What a stopped run left at ``path``,
+    committed files included, is neither read nor removed: the table then takes the next
+    free name, ``<path>-2`` and so on.
     """
     spark = df.sparkSession
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
-        df.write.mode("append").parquet(path)
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration()
+    folder, number = path, 1
+    while (place := hadoop(folder)).getFileSystem(conf).exists(place):
+        done = hadoop(folder, "_SUCCESS")
+        if done.getFileSystem(conf).exists(done):
+            return folder
+        number += 1
+        folder = f"{path}-{number}"
+    df.write.mode("errorifexists").parquet(folder)
+    return folder

@@ -25,6 +25,8 @@ CASES = [
     (q.inspections_current, q.INSPECTIONS_CURRENT_SQL),
     (q.ingest_violations, q.INGEST_VIOLATIONS_SQL),
     (q.inspection_monthly_scores, q.INSPECTION_MONTHLY_SCORES_SQL),
+    (q.facility_scorecard, q.FACILITY_SCORECARD_SQL),
+    (q.monthly_report_restatement, q.MONTHLY_REPORT_RESTATEMENT_SQL),
 ]
 
 
@@ -113,3 +115,33 @@ def test_ingest_resumes_in_the_same_folder(spark, sf0001, scratch):
     first = ingest_inspections(spark, sf0001, out=f"{scratch}/out")
     rows = first.count()
     assert ingest_inspections(spark, sf0001, out=f"{scratch}/out").count() == rows > 0
+
+
+@pytest.mark.parametrize("ingest", [q.ingest_inspections, q.ingest_violations])
+def test_ingest_after_a_stop_between_committed_files(spark, sf0001, scratch, ingest):
+    import os
+    import shutil
+
+    rows = rows_of(ingest(spark, sf0001, out=f"{scratch}/whole"))
+    for name in ("clean", "quarantine"):
+        os.makedirs(f"{scratch}/stopped/{name}")
+        part = next(f for f in os.listdir(f"{scratch}/whole/{name}") if f.startswith("part-"))
+        shutil.copy(f"{scratch}/whole/{name}/{part}", f"{scratch}/stopped/{name}")
+    for _ in range(2):
+        assert rows_of(ingest(spark, sf0001, out=f"{scratch}/stopped")) == rows
+    assert sorted(os.listdir(f"{scratch}/stopped")) == ["clean", "clean-2", "quarantine", "quarantine-2"]
+
+
+def test_restated_report_has_no_old_line(spark, scratch):
+    import os
+
+    day = "timestamp '2016-{} 12:00:00'".format
+    rows = [("A", "01-30", "01-31", 90), ("A", "01-30", "02-05", 70), ("B", "01-31", "02-02", 100)]
+    table = " union all ".join(f"select '{n}' serial_number, {day(a)} activity_date, {day(r)} recorded_at, {s} score"
+                               for n, a, r, s in rows)
+    spark.sql(table).write.parquet(f"{scratch}/inspections.parquet")
+    found = q.monthly_report_restatement(spark, scratch, out=f"{scratch}/report").collect()
+    assert [tuple(r)[1:] for r in found] == [(1, 90.0, 2, 85.0)]
+    first, current = sorted(os.listdir(f"{scratch}/report"))
+    assert read_report(f"{scratch}/report/{first}") == ["2016-01-01: 1 inspections, mean score 90.00"]
+    assert read_report(f"{scratch}/report/{current}") == ["2016-01-01: 2 inspections, mean score 85.00"]
