@@ -33,6 +33,12 @@ def band_buckets(signatures: DataFrame, id_col: str, bands: int, rows: int) -> D
         (F.col("_b") + 1).cast("int").alias("band"), "band_key", id_col)
 
 
+def share_a_band(a: str, b: str, bands: int, rows: int):
+    """Whether two signature columns agree in one of ``bands`` slices of ``rows`` values."""
+    return F.exists(F.sequence(F.lit(0), F.lit(bands - 1)),
+                    lambda i: F.slice(a, i * rows + 1, rows) == F.slice(b, i * rows + 1, rows))
+
+
 def candidate_pairs(buckets: DataFrame, id_col: str, a: str, b: str) -> DataFrame:
     """(a, b, shared_bands) for ids a < b sharing at least one bucket."""
     pairs = pairs_within_groups(buckets, ["band", "band_key"], id_col)
@@ -95,6 +101,43 @@ def neighbor_predictions(ratings: DataFrame, neighbors: DataFrame) -> DataFrame:
             .groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating")))
 
 
+def nearest_sets(members: DataFrame, id_col: str, item_col: str, k: int = 3) -> DataFrame:
+    """(user_id, rank, neighbor_id, jaccard) of each id's best candidates, for distinct (id, item) rows.
+
+    Candidates share one of 10 bands of 5 values of the fixed-family signature.
+    """
+    shared_dir(members.sparkSession)
+    members = members.checkpoint(eager=True)
+    buckets = band_buckets(minhash_signatures(members, id_col, item_col), id_col, 10, 5)
+    pairs = candidate_pairs(buckets, id_col, "_a", "_b").checkpoint(eager=True)
+    return top_neighbors(pair_jaccard(pairs, members, "_a", "_b", id_col, item_col), "_a", "_b", k)
+
+
+def similar_sets(members: DataFrame, id_col: str, item_col: str, threshold: float, a: str, b: str) -> DataFrame:
+    """(a, b, jaccard x 100) of every pair of ids whose item sets reach ``threshold``, none missed.
+
+    ``members`` holds distinct (id, item). Sets of n items that reach a similarity of t share
+    at least t * n of them, so they share one of the first n - t * n + 1 in any order of the
+    items. With the rarest first, few sets meet at each. Pairs whose sizes or whose items
+    left after the one they meet at rule out the threshold are dropped before they are compared.
+    """
+    share = threshold / 100
+    frequency = members.groupBy(item_col).agg(F.count(F.lit(1)).alias("_f"))
+    shared_dir(members.sparkSession)
+    ordered = (members.join(frequency, item_col).groupBy(id_col)
+               .agg(F.array_sort(F.collect_list(F.struct("_f", F.col(item_col).alias("_item")))).alias("_items"))
+               .withColumn("_n", F.size("_items")))
+    length = (F.col("_n") - F.ceil(F.col("_n") * share - 1e-9) + 1).cast("int")
+    firsts = (ordered.select(id_col, "_n", F.posexplode(F.slice("_items", F.lit(1), F.least("_n", length))).alias("_at", "_it"))
+              .select(id_col, "_n", "_at", F.col("_it._item").alias("_item")).checkpoint(eager=True))
+    met = pairs_within_groups(firsts, ["_item"], id_col, carry=["_n", "_at"])
+    most = F.least(F.col("_n_a") - F.col("_at_a"), F.col("_n_b") - F.col("_at_b"))
+    union = F.col("_n_a") + F.col("_n_b") - most
+    pairs = (met.filter(most >= share * union - 1e-9)
+             .select(F.col(f"{id_col}_a").alias(a), F.col(f"{id_col}_b").alias(b)).distinct().checkpoint(eager=True))
+    return pair_jaccard(pairs, members, a, b, id_col, item_col).filter(F.col("jaccard") >= threshold)
+
+
 # ------------------------------------------------------------ text near duplicates
 
 # Word separators: Unicode white space plus the ASCII information separators.

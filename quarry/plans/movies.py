@@ -18,6 +18,7 @@ from quarry.operators import recommend as rec
 from quarry.plans._common import materialize, output_dir
 from quarry.sources.sinks import write_csv, write_report
 from quarry.sources.tables import read_table
+from quarry.streaming.ratings import latest_valid_ratings
 
 PREDICTION_HEADER = {"user_id": "userId", "movie_id": "movieId", "rating": "rating"}
 
@@ -360,3 +361,65 @@ def als_unrated_predictions(spark: SparkSession, data_dir: str, rank: int = 5, i
     write_csv(preds, path, header_names=PREDICTION_HEADER)
     return _read_predictions(spark, path)
 
+
+def top_movie_recommendations(spark: SparkSession, data_dir: str, k: int = 10, rank: int = 5, iters: int = 20,
+                              reg: float = 0.01) -> DataFrame:
+    """The k unrated movies that the fitted factors score highest for each user."""
+    cells = materialize(_cells(spark, data_dir))
+    users, movies = rec.fit_factors(cells, rank, iters, reg)
+    return rec.top_unrated(cells, users, movies, k, rank)
+
+
+# ------------------------------------------------------------------ comparisons
+
+def recommender_holdout_errors(spark: SparkSession, data_dir: str, k: int = 3, rank: int = 5, iters: int = 20,
+                               reg: float = 0.01) -> DataFrame:
+    """Errors of the neighbours, the factors and the plain mean on each user's last rating.
+
+    Each user's latest current rating is held out if there is another; all three see only the rest.
+    """
+    cells = materialize(latest_valid_ratings(_ratings(spark, data_dir)))
+    last = (cells.groupBy("user_id").agg(F.max(F.struct("rated_at", "movie_id"))["movie_id"].alias("movie_id"),
+                                         F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
+    test = materialize(cells.join(last, ["user_id", "movie_id"]).select("user_id", "movie_id", "rating"))
+    train = materialize(cells.join(test, ["user_id", "movie_id"], "left_anti").select("user_id", "movie_id", "rating"))
+
+    near = lsh.nearest_sets(train.select("user_id", "movie_id"), "user_id", "movie_id", k)
+    theirs = train.toDF("neighbor_id", "movie_id", "_theirs")
+    neighbors = (test.join(near.select("user_id", "neighbor_id"), "user_id").join(theirs, ["neighbor_id", "movie_id"])
+                 .groupBy("user_id", "movie_id").agg(F.avg("_theirs").alias("neighbors")))
+    users, movies = rec.fit_factors(rec.training_cells(train), rank, iters, reg)
+    als = (test.select("user_id", "movie_id").join(rec.features(users, "user_id", rank).toDF("user_id", "_u"), "user_id")
+           .join(rec.features(movies, "movie_id", rank).toDF("movie_id", "_m"), "movie_id")
+           .select("user_id", "movie_id", (rec.SCALE_SHIFT + rec.SCALE_SPAN * F.aggregate(
+               F.zip_with("_u", "_m", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)).alias("als")))
+    predicted = (test.join(neighbors, ["user_id", "movie_id"], "left").join(als, ["user_id", "movie_id"], "left")
+                 .crossJoin(F.broadcast(train.agg(F.avg("rating").alias("mean")))))  # one row
+    methods = predicted.select("rating", F.explode(F.create_map(*[
+        c for m in ("mean", "neighbors", "als") for c in (F.lit(m), F.col(m))])).alias("method", "value"))
+    found = methods.groupBy("method").agg(
+        F.count(F.lit(1)).alias("n_test"), F.count("value").alias("n_predicted"),
+        F.sqrt(F.avg(F.pow(F.col("value") - F.col("rating"), F.lit(2)))).alias("rmse"))
+    every = spark.createDataFrame([("mean",), ("neighbors",), ("als",)], "method string")
+    return every.join(found, "method", "left").select(
+        "method", F.coalesce("n_test", F.lit(0)).alias("n_test"), F.coalesce("n_predicted", F.lit(0)).alias("n_predicted"), "rmse")
+
+
+def exact_similar_users(spark: SparkSession, data_dir: str, threshold: float = 30) -> DataFrame:
+    """All user pairs whose rated-movie sets reach a Jaccard x 100 of ``threshold``.
+
+    ``in_fixed`` and ``in_universal`` tell which of them each min-hash family finds.
+    """
+    sets = materialize(_rated_sets(spark, data_dir))
+    result = lsh.similar_sets(sets, "user_id", "movie_id", threshold, "user_a", "user_b")
+    for family, terms in (("in_fixed", "linear100"), ("in_universal", "universal")):
+        signatures = lsh.minhash_signatures(sets, "user_id", "movie_id", 50, terms)
+        near = materialize(signatures.withColumnRenamed("signature", family))
+        result = (result.join(near.toDF("user_a", "_sa"), "user_a").join(near.toDF("user_b", "_sb"), "user_b")
+                  .withColumn(family, lsh.share_a_band("_sa", "_sb", 10, 5)).drop("_sa", "_sb"))
+    return result.select("user_a", "user_b", "jaccard", "in_fixed", "in_universal")
+
+
+def closed_movie_itemsets(spark: SparkSession, data_dir: str, support: int = 200) -> DataFrame:
+    """Frequent movie sets that no larger set matches in frequency; all others follow from them."""
+    return fi.closed_itemsets(materialize(fi.frequent_itemsets(_members(spark, data_dir), support)))
