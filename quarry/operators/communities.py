@@ -5,20 +5,28 @@ Edges are distinct (u, v) with u < v, as ``operators.graph.undirected_edges`` gi
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import both_directions
+from quarry.operators.graph import both_directions, connected_components
 from quarry.operators.pairs import pairs_within_groups
-from quarry.session import shared_dir
+from quarry.session import run_dir
 
 # Gains are compared as exact whole numbers of up to 4 * edges**2.
 _LONG_GAIN_EDGES = 1_000_000_000
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once into a table of the shared folder.
+
+    A checkpoint would keep what the optimizer inferred about the columns, which doubles
+    with every round of joins; a table read back starts afresh.
+    """
+    path = run_dir(df.sparkSession, "communities")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def communities(edges: DataFrame) -> DataFrame:
@@ -30,41 +38,42 @@ def communities(edges: DataFrame) -> DataFrame:
     and two that choose each other join; a community's label is its smallest member.
 
     A round works on the contracted graph, one row per pair of communities with an edge
-    between them, so it shrinks as communities grow. People are relabelled by a join with
-    the communities that joined, never gathered per community.
+    between them, so it shrinks as communities grow. Only labels that joined are kept from
+    each round; the people come in at the end, as components of these.
     """
     total = edges.count()
     kind = "long" if total <= _LONG_GAIN_EDGES else "decimal(38,0)"
-    between = _checkpoint(edges.select("u", "v", F.lit(1).cast(kind).alias("n")))
-    ends = both_directions(edges).select(F.col("x").alias("person"))
-    degrees = _checkpoint(ends.groupBy("person").agg(F.count(F.lit(1)).cast(kind).alias("degree")))
-    people = degrees.select("person", F.col("person").alias("community"))
-    degrees = degrees.withColumnRenamed("person", "community")
+    between = _stored(edges.select("u", "v", F.lit(1).cast(kind).alias("n")))
+    people = both_directions(edges).groupBy(F.col("x").alias("label")).agg(F.count(F.lit(1)).cast(kind).alias("degree"))
+    degrees, every = _stored(people), []
     while True:
-        sized = (between.join(degrees.toDF("u", "_du"), "u").join(degrees.toDF("v", "_dv"), "v")
+        gains = (between.join(degrees.toDF("u", "_du"), "u").join(degrees.toDF("v", "_dv"), "v")
                  .select("u", "v", (2 * total * F.col("n") - F.col("_du") * F.col("_dv")).alias("gain"))
                  .filter("gain > 0"))
-        offers = sized.select("u", "v", "gain").union(sized.select("v", "u", "gain")).toDF("x", "y", "gain")
+        offers = gains.select(F.explode(F.array(
+            F.struct(F.col("u").alias("x"), F.col("v").alias("y"), "gain"),
+            F.struct(F.col("v").alias("x"), F.col("u").alias("y"), "gain"))).alias("o")).select("o.*")
         # The smallest (-gain, label) is the greatest gain of the smallest label.
         chosen = offers.groupBy("x").agg(F.min(F.struct((-F.col("gain")).alias("g"), "y"))["y"].alias("y"))
-        joined = _checkpoint(
-            chosen.groupBy(F.greatest("x", "y").alias("old"), F.least("x", "y").alias("new"))
-            .agg(F.count(F.lit(1)).alias("_votes")).filter("_votes = 2").select("old", "new"))
+        joined = _stored(chosen.groupBy(F.greatest("x", "y").alias("old"), F.least("x", "y").alias("new"))
+                         .agg(F.count(F.lit(1)).alias("votes")).filter("votes = 2").select("old", "new"))
         if joined.isEmpty():
             break
-
-        def relabelled(df: DataFrame, col: str, joined: DataFrame = joined) -> DataFrame:
-            found = df.join(joined, df[col] == joined["old"], "left")
-            return found.withColumn(col, F.coalesce("new", col)).drop("old", "new")
-
-        people = _checkpoint(relabelled(people, "community"))
-        degrees = _checkpoint(relabelled(degrees, "community").groupBy("community").agg(
-            F.sum("degree").cast(kind).alias("degree")))
-        moved = relabelled(relabelled(between, "u"), "v").filter("u != v")
-        between = _checkpoint(moved.groupBy(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-                              .agg(F.sum("n").cast(kind).alias("n")))
-    sizes = people.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
-    return people.join(sizes, "community").select("person", "community", "size")
+        every.append(joined)
+
+        def now(df: DataFrame, col: str, joined: DataFrame = joined) -> DataFrame:
+            return (df.join(joined.withColumnRenamed("old", col), col, "left")
+                    .withColumn(col, F.coalesce("new", col)).drop("new"))
+
+        degrees = _stored(now(degrees, "label").groupBy("label").agg(F.sum("degree").cast(kind).alias("degree")))
+        moved = now(now(between, "u"), "v").filter("u != v")
+        between = _stored(moved.groupBy(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+                          .agg(F.sum("n").cast(kind).alias("n")))
+    alone = people.select(F.col("label").alias("person"), F.col("label").alias("community"), F.lit(1).cast("long").alias("size"))
+    if not every:
+        return alone
+    grown = connected_components(reduce(DataFrame.union, every).select(F.col("new").alias("u"), F.col("old").alias("v")))
+    return grown.toDF("person", "community", "size").union(alone.join(grown, "person", "left_anti"))
 
 
 def common_neighbours(edges: DataFrame) -> DataFrame:

@@ -56,9 +56,9 @@ def pair_jaccard(pairs: DataFrame, members: DataFrame, a: str, b: str, id_col: s
     bits, so no set is gathered into one row.
     """
     shared_dir(pairs.sparkSession)
-    index = dense_index(members, item_col)
+    index = dense_index(members, item_col).toDF("_own", "idx")
     bit = F.expr("shiftleft(1L, cast(idx % 64 as int))")
-    words = (members.join(index, F.col(item_col) == F.col("id")).select(
+    words = (members.join(index, F.col(item_col) == F.col("_own")).select(
                 F.col(id_col).alias("_id"), F.expr("idx div 64").alias("_word"), bit.alias("_bit"))
              .groupBy("_id", "_word").agg(F.bit_or("_bit").alias("_bits")).checkpoint(eager=True))
     sizes = words.groupBy("_id").agg(F.sum(F.bit_count("_bits")).alias("_n"))

@@ -17,6 +17,7 @@ from quarry.operators import graph
 from quarry.plans._common import materialize, output_dir
 from quarry.sources.sinks import write_report, write_table
 from quarry.sources.tables import read_table
+from quarry.sources.text import read_edges
 
 
 def _edges(spark, data_dir) -> DataFrame:
@@ -75,3 +76,20 @@ def hits_scores(spark: SparkSession, data_dir: str, iters: int = 10,
         text = F.when(score == 0, F.lit("0")).otherwise(F.format_string("%.2f", score))
         write_report(result, os.path.join(folder, name), text, ["page"], separator=" ")
     return result
+
+
+def import_edge_lists(spark: SparkSession, links: str, friends: str, out: str | None = None) -> DataFrame:
+    """Load text edge lists of both graphs into one table (graph, src, dst) of distinct edges.
+
+    Links have two ids a line with white space between them. Friendships have two handles
+    with a comma between them; spaces in a handle are part of it, and an edge counts once
+    whichever way it is written. Lines with fewer than two fields are dropped.
+    """
+    handles = F.split("value", ",")
+    pairs = (spark.read.text(friends).filter(F.size(handles) > 1)
+             .select(F.get(handles, 0).alias("a"), F.get(handles, 1).alias("b")))
+    edges = (graph.directed_edges(read_edges(spark, links), "src", "dst").select(F.lit("links").alias("graph"), "src", "dst")
+             .union(graph.undirected_edges(pairs, "a", "b").select(F.lit("friends"), "u", "v")))
+    path = output_dir(spark, "edge_lists", out)
+    write_table(edges, path, partition_by=["graph"])
+    return spark.read.schema("src string, dst string, graph string").parquet(path).select("graph", "src", "dst")

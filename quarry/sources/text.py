@@ -69,7 +69,7 @@ def read_lines(spark: SparkSession, path: str, with_index: bool = False) -> Data
 def read_edges(spark: SparkSession, path: str, sep: str = r"\s+",
                names: tuple[str, str] = ("src", "dst")) -> DataFrame:
     """Edge list text: two ids per line separated by ``sep``; blank lines are skipped."""
-    parts = F.split(F.trim(F.col("value")), sep)
+    parts = F.split(F.regexp_replace("value", r"^\s+|\s+$", ""), sep)
     return (spark.read.text(path)
             .filter(F.size(parts) >= 2)
             .select(F.get(parts, 0).alias(names[0]), F.get(parts, 1).alias(names[1])))

@@ -50,3 +50,15 @@ def test_clusters_are_flattened(spark, scratch):
     found = text.read_clusters(spark, _file(scratch, "c.json", json.dumps(doc)))
     assert found.columns == ["cluster_id", "canonical", "name", "n"]
     assert _rows(found) == [(0, "CAFE", "CAFE", 3), (0, "CAFE", "Cafe", 1), (1, "BAR", "BAR", 2)]
+
+
+def test_edge_lists_of_both_graphs(spark, scratch):
+    from quarry.plans import links
+
+    # Made-up lines: mixed separators, one field alone, repeats, and a handle with a space at its end.
+    for name, text in {"links": "1 \t 2\n2\t1\n1 2\n3\n4 \n5 5\n\n", "friends": "b,a\na,b\na ,a\nc\nd,d\n"}.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    found = links.import_edge_lists(spark, f"{scratch}/links", f"{scratch}/friends", f"{scratch}/edges")
+    assert sorted(map(tuple, found.collect())) == [
+        ("friends", "a", "a "), ("friends", "a", "b"), ("links", "1", "2"), ("links", "2", "1"), ("links", "5", "5")]
