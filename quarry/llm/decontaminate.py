@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -17,7 +18,6 @@ from quarry.llm.tokens import text_slices
 
 WORD = re.compile(r"[^\W_]+")
 MATCH, CHANGE = 2, -1
-SEED_WORDS = 3
 
 
 def words_of(text: str | None) -> list[str]:
@@ -46,44 +46,55 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
 
 
 class Items:
-    """A block of benchmark items with an index of their word triples."""
+    """A block of benchmark items with an index of their rarest words.
 
-    def __init__(self, texts: dict[int, list[str]]):
+    An alignment that scores ``least`` leaves out at most n - least * n of an item's n
+    words, so any n - least * n + 1 of them include one that every such copy has. The
+    rarest in the documents serve as seeds. Items under ``min_words`` words need all of theirs.
+    """
+
+    def __init__(self, texts: dict[int, list[str]], least: float = 0.7, min_words: int = 5):
         self.ids: dict[str, int] = {}
         self.words = {k: np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in words], np.int64)
                       for k, words in texts.items()}
+        self.least = {k: least if len(words) >= min_words else 1 for k, words in texts.items()}
+        self.index(np.zeros(len(self.ids) + 1, np.int64))
+
+    def index(self, documents: np.ndarray) -> None:
+        """Choose seeds by the number of documents that have each word."""
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for k, words in self.words.items():
-            for i, seed in enumerate(self._seeds(words).tolist()):
-                self.places[seed].append((k, i))
-        self.known = np.array(sorted(self.places), np.int64)
+            seeds = len(words) - math.ceil(self.least[k] * len(words) - 1e-9) + 1
+            for i in np.argsort(documents[words], kind="stable")[:seeds].tolist():
+                self.places[int(words[i])].append((k, i))
+        self.seed = np.zeros(len(self.ids) + 1, bool)
+        self.seed[list(self.places)] = True
+        self.present = np.zeros(len(self.ids) + 1, bool)
+
+    def line(self, text: str | None) -> np.ndarray:
+        """A text's words as numbers; 0 is a word of no item."""
+        words = words_of(text)
+        return np.fromiter(map(self.ids.get, words, repeat(0)), np.int64, len(words))
 
-    def _seeds(self, words: np.ndarray) -> np.ndarray:
-        base = len(self.ids) + 1
-        return (words[:-2] * base + words[1:-1]) * base + words[2:]
+    def _shared(self, item: np.ndarray, window: np.ndarray) -> int:
+        """How many of the item's words the window has; an alignment scores no more than their share."""
+        self.present[window] = True
+        shared = np.count_nonzero(self.present[item])
+        self.present[window] = False
+        return shared
 
-    def hits(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A text's words as numbers (0: in no item), the places of known seeds, and the seeds."""
-        words = words_of(text)
-        line = np.fromiter(map(self.ids.get, words, repeat(0)), np.int64, len(words))
-        at = np.flatnonzero((line[:-2] > 0) & (line[1:-1] > 0) & (line[2:] > 0))
-        if not len(at) or not len(self.known):
-            return line, at[:0], at[:0]
-        base = len(self.ids) + 1
-        seeds = (line[at] * base + line[at + 1]) * base + line[at + 2]
-        found = self.known[np.minimum(np.searchsorted(self.known, seeds), len(self.known) - 1)] == seeds
-        return line, at[found], seeds[found]
-
-    def matches(self, text: str | None, least: float) -> Iterator[tuple[int, float, int, int]]:
+    def matches(self, text: str | None) -> Iterator[tuple[int, float, int, int]]:
         """(item, score, first word, word after the last) of the best copy of each item."""
-        line, places, seeds = self.hits(text)
+        line = self.line(text)
         starts: dict[int, set[int]] = defaultdict(set)
-        for place, seed in zip(places.tolist(), seeds.tolist(), strict=True):
-            for k, i in self.places[seed]:
+        places = np.flatnonzero(self.seed[line])
+        for place, word in zip(places.tolist(), line[places].tolist(), strict=True):
+            for k, i in self.places[word]:
                 starts[k].add(place - i)
         for k, own in starts.items():
-            item = self.words[k]
-            slack = len(item) // 2
+            item, least = self.words[k], self.least[k]
+            # A copy has at most this many words more than the item.
+            slack = int(2 * (1 - least) * len(item) + 1e-9)
             windows: list[list[int]] = []
             for start in sorted(own):
                 a, b = max(0, start - slack), start + len(item) + slack
@@ -91,9 +102,8 @@ class Items:
                     windows[-1][1] = b
                 else:
                     windows.append([a, b])
-            # An alignment scores no more than the share of the item's words that the window has.
             found = [(*align(item, line[a:b]), a) for a, b in windows
-                     if np.isin(item, line[a:b]).sum() / len(item) >= least]
+                     if self._shared(item, line[a:b]) >= least * len(item) - 1e-9]
             if not found:
                 continue
             score, end, a = max(found)
@@ -103,20 +113,37 @@ class Items:
                 yield k, score, end - back, end
 
 
+def _documents_with(texts: DataFrame, index: Items) -> np.ndarray:
+    """Number of documents that have each word of the items."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[int] = Counter()
+        for batch in batches:
+            for part in text_slices(batch):
+                for text in part.column(1).to_pylist():
+                    found.update(map(index.ids.__getitem__, index.ids.keys() & set(words_of(text))))
+        yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.int64()), "n": pa.array(found.values(), pa.int64())})
+
+    documents = np.zeros(len(index.ids) + 1, np.int64)
+    for word, n in texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n")).collect():
+        documents[word] = n
+    return documents
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text", min_score: float = 0.7,
                  min_words: int = 5, block_items: int = 20_000) -> DataFrame:
     """(id, item_id, score, first_word, end_word) for each item that a document contains.
 
-    Wherever a document has three words in a row of an item, the words around them are
-    aligned with the item, however common the three are: edits may leave a copy no
-    others. ``score`` is the share of a perfect alignment, 1 for an exact copy and about
+    A first scan counts the documents that have each of the items' words. The second joins
+    documents and items on the items' rarest words, as many as it takes for every copy
+    that reaches ``min_score`` to have one, and aligns the words around them with the
+    item. ``score`` is the share of a perfect alignment, 1 for an exact copy and about
     0.7 if one word in five is changed. Case and punctuation don't count.
 
     The benchmark is taken in blocks of ``block_items``, each sent to all tasks.
-    Documents without a match give no row; null and empty texts match nothing, nor do
-    items under ``min_words`` words, which occur by chance. Repeated items count once,
-    repeated documents each time.
+    Documents without a match give no row; null and empty texts match nothing. Items
+    under ``min_words`` words match only word for word, as parts of them occur by chance.
+    Repeated items count once, repeated documents each time.
     """
     spark = docs.sparkSession
     texts = text_batches(docs).select(id_col, F.col(text_col).cast("string"))
@@ -127,7 +154,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         labels = [r.item for r in rows]
-        index = Items({i: w for i, r in enumerate(rows) if len(w := words_of(r.text)) >= min_words})
+        index = Items({i: w for i, r in enumerate(rows) if (w := words_of(r.text))}, min_score, min_words)
+        index.index(_documents_with(texts, index))
 
         def search(batches: Iterator[pa.RecordBatch], index: Items = index,
                    labels: list = labels, names: list[str] = found.columns) -> Iterator[pa.RecordBatch]:
@@ -135,7 +163,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                 for part in text_slices(batch):
                     own, rows = [], []
                     for i, text in enumerate(part.column(1).to_pylist()):
-                        for k, *rest in index.matches(text, min_score):
+                        for k, *rest in index.matches(text):
                             own.append(i)
                             rows.append((labels[k], *rest))
                     if rows:

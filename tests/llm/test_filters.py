@@ -164,3 +164,33 @@ def test_edited_copies_are_found_beside_exact_ones(spark):
     found = decontaminate.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == sorted((i, i % 100) for i, _ in rows)
     assert all(r.score == 1 if r.doc_id >= 100 else 0.7 <= r.score < 0.8 for r in found)
+
+
+def test_search_equals_aligning_everything():
+    rng = random.Random(12)
+    vocabulary = [f"w{i}" for i in range(40)]
+    for _ in range(30):
+        items = {k: rng.choices(vocabulary, k=rng.choice([1, 3, 5, 6, 12, 30])) for k in range(8)}
+        index = decontaminate.Items(items)
+        index.index(np.array([rng.randrange(50) for _ in range(len(index.ids) + 1)]))
+        for _ in range(12):
+            text = rng.choices(vocabulary, k=rng.randrange(30))
+            for k in rng.sample(range(8), 2):
+                for word in items[k]:
+                    # Words of a copy are missing, changed or followed by another now and then.
+                    text += rng.choices([[word], [], ["other"], [word, "more"]], [12, 1, 1, 2])[0]
+            line = index.line(" ".join(text))
+            want = {k for k, own in index.words.items()
+                    if decontaminate.align(own, line)[0] >= (0.7 if len(own) >= 5 else 1)}
+            assert {k for k, *_ in index.matches(" ".join(text))} == want
+
+
+def test_extra_and_changed_words(spark):
+    rng = random.Random(13)
+    long, short = prose(30, rng), "one two three four five"
+    words = long.split(" ")
+    spaced = " ".join(w + (" extra" if i % 2 else "") for i, w in enumerate(words))
+    docs = spark.createDataFrame([(1, spaced), (2, "a one two changed four five b"), (3, "see four words")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, long), (2, short), (3, "four words")], "item_id long, text string")
+    found = {r.doc_id: r for r in decontaminate.contaminated(docs, bench).collect()}
+    assert {i: r.item_id for i, r in found.items()} == {1: 1, 2: 2, 3: 3} and found[2].score == 0.7
