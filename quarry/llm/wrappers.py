@@ -46,6 +46,11 @@ MAIN = ("article", "main")
 # An article element starts with a slot for all its texts, since those between paragraphs shift from page to page.
 Node = list[Any]
 ALL = "#all"
+MANY = (list, set)
+# Wrappers keep this many levels of elements. Deeper ones count as parts of the last; their text is read all the same.
+LEVELS = 100
+# Longer lists of neighbours than this product are aligned in one pass instead of by the best of all ways.
+TABLE_CELLS = 10_000
 
 
 def hinted(name: str) -> bool:
@@ -117,9 +122,18 @@ def slot(a: Any, b: Any, one_page: bool) -> Any:
     """Contents of a text slot that covers two: all texts of one page, or what two pages share."""
     if a == b:
         return a
-    x, y = (set(v) if isinstance(v, list) else {v} for v in (a, b))
+    if one_page and (isinstance(a, set) or isinstance(b, set)):
+        # The longer set takes in the other, so that a list of many texts is put together in one pass.
+        x, y = sorted((v if isinstance(v, set) else set(v) if isinstance(v, list) else {v} for v in (a, b)), key=len)
+        y |= x
+        return y
+    x, y = (set(v) if isinstance(v, MANY) else {v} for v in (a, b))
     found = x | y if one_page else x & y | {None}
-    return found.pop() if len(found) == 1 else sorted(found, key=lambda v: -1 if v is None else v)
+    return found.pop() if len(found) == 1 else found if one_page else listed(found)
+
+
+def listed(found: set[int | None]) -> list[int | None]:
+    return sorted(found, key=lambda v: -1 if v is None else v)
 
 
 def unify(a: Node, b: Node, one_page: bool = False) -> Node:
@@ -135,6 +149,8 @@ def align(a: list[Node], b: list[Node], one_page: bool = False) -> list[Node]:
     """
     if len(a) == len(b) and all(x[0] == y[0] for x, y in zip(a, b)):
         return [unify(x, y, one_page) for x, y in zip(a, b)]
+    if len(a) * len(b) > TABLE_CELLS:
+        return fold(list(align_once(a, b, one_page)))
     n, m = len(a), len(b)
     best = [[0] * (m + 1) for _ in range(n + 1)]
     for i in range(n - 1, -1, -1):
@@ -146,14 +162,52 @@ def align(a: list[Node], b: list[Node], one_page: bool = False) -> list[Node]:
             out.append(unify(a[i], b[j], one_page))
             i, j = i + 1, j + 1
         elif j == m or i < n and best[i + 1][j] >= best[i][j + 1]:
-            out.append([a[i][0], a[i][1], True, a[i][3]])
+            out.append(optional(a[i]))
             i += 1
         else:
-            out.append([b[j][0], b[j][1], True, b[j][3]])
+            out.append(optional(b[j]))
             j += 1
     return fold(out)
 
 
+def optional(node: Node) -> Node:
+    return [node[0], node[1], True, node[3]]
+
+
+def align_once(a: list[Node], b: list[Node], one_page: bool) -> Iterator[Node]:
+    """Align two long sequences: where they differ, skip to the nearer of the two next equal nodes."""
+    places: tuple[dict[str, list[int]], ...] = ({}, {})
+    for own, nodes in zip(places, (a, b), strict=True):
+        for i in range(len(nodes) - 1, -1, -1):
+            own.setdefault(nodes[i][0], []).append(i)
+
+    def next_place(own: dict[str, list[int]], name: str, start: int, end: int) -> int:
+        later = own.get(name, [])
+        while later and later[-1] < start:
+            later.pop()
+        return later[-1] if later else end
+
+    i = j = 0
+    while i < len(a) and j < len(b):
+        if a[i][0] != b[j][0]:
+            in_a, in_b = next_place(places[0], b[j][0], i, len(a)), next_place(places[1], a[i][0], j, len(b))
+            if in_a == len(a) and in_b == len(b):
+                yield optional(a[i])
+                yield optional(b[j])
+                i, j = i + 1, j + 1
+            elif in_b == len(b) or in_a < len(a) and in_a - i <= in_b - j:
+                yield from map(optional, a[i:in_a])
+                i = in_a
+            else:
+                yield from map(optional, b[j:in_b])
+                j = in_b
+            continue
+        yield unify(a[i], b[j], one_page)
+        i, j = i + 1, j + 1
+    yield from map(optional, a[i:])
+    yield from map(optional, b[j:])
+
+
 def fold(nodes: list[Node], longest: int = 4) -> list[Node]:
     """Turn neighbouring repeats of up to ``longest`` nodes into repeated ones."""
     out: list[Node] = []
@@ -191,12 +245,12 @@ def page_tree(page: str | None) -> list[Node]:
         if kind == "text":
             texts.append(text_key(value))
             stack[-1].append(["#", False, False, texts[-1]])
-        elif kind == "open":
+        elif kind == "close":
+            close(value)
+        elif len(labels) < LEVELS:
             labels.append(value[0])
             starts.append(len(texts))
             stack.append([])
-        else:
-            close(value)
     close(0)
     return fold(stack[0])
 
@@ -207,7 +261,7 @@ def holds(nodes: list[Node], tag: str) -> bool:
 
 def changes(nodes: list[Node]) -> bool:
     """Whether pages differ in a text of these nodes."""
-    return any(n[3] is None or isinstance(n[3], list) and None in n[3] if n[0] in ("#", ALL) else changes(n[3])
+    return any(n[3] is None or isinstance(n[3], MANY) and None in n[3] if n[0] in ("#", ALL) else changes(n[3])
                for n in nodes)
 
 
@@ -217,7 +271,7 @@ def fixed(nodes: list[Node]) -> Iterator[int]:
         if name not in ("#", ALL):
             yield from () if optional else fixed(inside)
         elif not optional:
-            yield from (v for v in (inside if isinstance(inside, list) else [inside]) if v is not None)
+            yield from (v for v in (inside if isinstance(inside, MANY) else [inside]) if v is not None)
 
 
 def template_texts(nodes: list[Node], root: str) -> set[int]:
@@ -351,7 +405,7 @@ def infer_wrappers(pages: DataFrame, host: Column, html_col: str = "html", held_
 
     def rows(held: dict[str | None, list[Node]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(list(held), pa.string()), pa.array([json.dumps(w) for w in held.values()], pa.string())],
+            [pa.array(list(held), pa.string()), pa.array([json.dumps(w, default=listed) for w in held.values()], pa.string())],
             ["host", "wrapper"])
 
     def merge(table: pa.Table) -> pa.Table:
@@ -359,7 +413,7 @@ def infer_wrappers(pages: DataFrame, host: Column, html_col: str = "html", held_
         for wrapper in sorted(table.column("wrapper").to_pylist()):
             merged = json.loads(wrapper) if merged is None else align(merged, json.loads(wrapper))
         return table.slice(0, 1).set_column(
-            table.schema.get_field_index("wrapper"), "wrapper", pa.array([json.dumps(merged)]))
+            table.schema.get_field_index("wrapper"), "wrapper", pa.array([json.dumps(merged, default=listed)]))
 
     schema = "host string, wrapper string"
     found = text_batches(pages).select(host.cast("string").alias("host"), F.col(html_col).cast("string")).mapInArrow(infer, schema)

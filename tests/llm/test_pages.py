@@ -114,3 +114,30 @@ def test_archives_round_trip(spark, scratch):
     assert sum(len(gzip.open(a.path).read()) > 0 for a in archives.collect()) == archives.count()
     assert warc.read_archives(warc.write_archives(
         warc.payload_chunks(warc.payload_records(pages.limit(0))), os.path.join(scratch, "none"))).count() == 0
+
+
+def test_very_deep_pages(spark):
+    # Made-up pages that never close their elements.
+    deep = [(i, "http://deep.example/", "<html><body>" + "<div>" * 10_000 + f"<p>story {i}</p>") for i in range(4)]
+    found = wrappers.extract_text(spark.createDataFrame(deep, "page_id long, url string, html string"), F.lit("deep"))
+    assert {r.page_id: r["_text"] for r in found.collect()} == {i: f"story {i}" for i in range(4)}
+
+
+def test_very_long_pages():
+    rng = random.Random(8)
+    pages = ["<body><article>" + "".join(f"<{t}>{i} of {k}</{t}>" for i, t in enumerate(
+        rng.choices(["p", "h2", "div", "ul", "pre"], k=50_000))) + "</article></body>" for k in range(2)]
+    wrapper = wrappers.align(*map(wrappers.page_tree, pages))
+    assert len(wrappers.main_text(pages[0], *wrappers.rule(wrapper)).split("\n")) == 50_000
+
+
+def test_long_lists_keep_all_nodes():
+    rng = random.Random(9)
+    for _ in range(50):
+        a, b = ([[rng.choice("vwxyz"), False, False, []] for _ in range(rng.randrange(30))] for _ in range(2))
+        found = list(wrappers.align_once(a, b, False))
+        # Each list is what remains when optional nodes of the other are left out.
+        for own in (a, b):
+            names = iter(n[0] for n in found)
+            assert all(node[0] in names for node in own)
+        assert max(len(a), len(b)) <= len(found) <= len(a) + len(b)
