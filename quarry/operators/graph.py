@@ -135,7 +135,7 @@ def adjacency(edges: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("y")).alias("neighbors"), F.count(F.lit(1)).alias("degree"))
 
 
-def _with_label_value(rows: DataFrame, values: DataFrame, hot_rows: int) -> DataFrame:
+def with_label_value(rows: DataFrame, values: DataFrame, hot_rows: int) -> DataFrame:
     """``rows`` joined with ``values`` (label, n, value), where ``n`` counts the label's rows.
 
     Labels of at least ``hot_rows`` rows are broadcast, so that a giant component stays
@@ -168,7 +168,7 @@ def connected_components(edges: DataFrame, hot_rows: int = 1_000_000) -> DataFra
         # Every label is a vertex, so each finds its own label here.
         further = _checkpoint(used.join(
             step.select(F.col("person").alias("label"), F.col("label").alias("value")), "label"))
-        new = _checkpoint(_with_label_value(step, further, hot_rows).select(
+        new = _checkpoint(with_label_value(step, further, hot_rows).select(
             "person", F.least("label", "value").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "_old"), "person") \
             .filter(F.col("label") != F.col("_old")).limit(1).count()
@@ -176,7 +176,7 @@ def connected_components(edges: DataFrame, hot_rows: int = 1_000_000) -> DataFra
         if changed == 0:
             break
     sizes = _checkpoint(labels.groupBy("label").agg(F.count(F.lit(1)).alias("n")))
-    return _with_label_value(labels, sizes, hot_rows).select(
+    return with_label_value(labels, sizes, hot_rows).select(
         "person", F.col("label").alias("component"), F.col("n").alias("size"))
 
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import graph
+from quarry.operators import graph, regions
 from quarry.plans._common import materialize, output_dir
 from quarry.sources.sinks import write_report, write_table
 from quarry.sources.tables import read_table
@@ -78,6 +78,14 @@ def hits_scores(spark: SparkSession, data_dir: str, iters: int = 10,
     return result
 
 
+def link_graph_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's strongly connected part and its place before, in or behind the largest one.
+
+    Rank circulates in the core, flows into it from "in" pages and drains into "out" pages.
+    """
+    return regions.core_regions(_edges(spark, data_dir))
+
+
 def import_edge_lists(spark: SparkSession, links: str, friends: str, out: str | None = None) -> DataFrame:
     """Load text edge lists of both graphs into one table (graph, src, dst) of distinct edges.
 
