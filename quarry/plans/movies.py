@@ -370,6 +370,11 @@ def top_movie_recommendations(spark: SparkSession, data_dir: str, k: int = 10, r
     return rec.top_unrated(cells, users, movies, k, rank)
 
 
+def similar_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each movie the k movies that the same users rated most alike, by current ratings."""
+    return rec.similar_items(latest_valid_ratings(_ratings(spark, data_dir)).select("user_id", "movie_id", "rating"), k)
+
+
 # ------------------------------------------------------------------ comparisons
 
 def recommender_holdout_errors(spark: SparkSession, data_dir: str, k: int = 3, rank: int = 5, iters: int = 20,

@@ -11,6 +11,7 @@ import pytest
 
 from quarry.operators import itemsets, lsh, recommend
 from quarry.plans import movies
+from quarry.streaming.ratings import latest_valid_ratings
 
 
 def _rated_sets(spark, data_dir):
@@ -105,3 +106,51 @@ def test_held_out_errors(spark, sf001):
     assert found["neighbors"].n_predicted == len(theirs)
     assert found["neighbors"].rmse == pytest.approx(rmse({u: sum(r) / len(r) for u, r in theirs.items()}))
     assert found["als"].n_predicted <= len(test) and found["als"].rmse < found["mean"].rmse
+
+
+def _alike(ratings, k):
+    """(movie, rank, other, similarity, users) by comparing all movies."""
+    own = defaultdict(dict)
+    for u, m, r in ratings:
+        own[u][m] = r
+    d = defaultdict(dict)
+    for u, rated in own.items():
+        for m, r in rated.items():
+            d[m][u] = r - sum(rated.values()) / len(rated)
+    norm = {m: math.sqrt(sum(x * x for x in by.values())) for m, by in d.items()}
+    rows = []
+    for a in sorted(m for m in d if norm[m] > 1e-9):
+        near = []
+        for b in d:
+            both = d[a].keys() & d[b].keys()
+            if b != a and both and norm[b] > 1e-9:
+                value = sum(d[a][u] * d[b][u] for u in both) / norm[a] / norm[b]
+                if round(value, 6) > 0:
+                    near.append((-round(value, 6), b, value, len(both)))
+        rows += [(a, i + 1, b, pytest.approx(value), n) for i, (_, b, value, n) in enumerate(sorted(near)[:k])]
+    return rows
+
+
+def test_similar_items_small(spark):
+    # The second user rates everything alike, the third rates one movie: neither says anything.
+    rows = [(1, 1, 5.0), (1, 2, 5.0), (1, 3, 2.0), (2, 4, 3.1), (2, 5, 3.1), (2, 6, 3.1), (3, 7, 1.0)]
+    found = recommend.similar_items(spark.createDataFrame(rows, "user_id long, movie_id long, rating double"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 2, pytest.approx(1.0), 1), (2, 1, 1, pytest.approx(1.0), 1)]
+    assert recommend.similar_items(spark.createDataFrame([], "user_id long, movie_id long, rating double")).count() == 0
+
+
+@pytest.mark.parametrize("folder,k", [("odd", 3), ("sf0.001", 10)])
+def test_similar_movies_equal_comparing_all(spark, data_root, folder, k):
+    data_dir = f"{data_root}/{folder}"
+    current = latest_valid_ratings(spark.read.parquet(f"{data_dir}/ratings.parquet")).select("user_id", "movie_id", "rating")
+    found = sorted(tuple(r) for r in movies.similar_movies(spark, data_dir, k).collect())
+    assert found and found == _alike(current.collect(), k)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_trace_follows_the_fitted_factors(spark, data_root, broadcast_rows):
+    cells = recommend.training_cells(spark.read.parquet(f"{data_root}/sf0.001/ratings.parquet"))
+    trace = recommend.als_trace(cells, iters=3, broadcast_rows=broadcast_rows)
+    assert [i for i, _ in trace] == [1, 2, 3]
+    users, films = recommend.fit_factors(cells, iters=3)
+    assert trace[-1][1] == pytest.approx(recommend.training_rmse(cells, users, films).first()["rmse"], rel=1e-3)
