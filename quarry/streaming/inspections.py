@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import clean_grade, clean_id
-from quarry.operators.versioned import merge_latest, read_current
+from quarry.operators.versioned import STREAM_VERSIONS, merge_latest, read_current
 from quarry.sources.tables import SCHEMAS, stream_path
 
 CURRENT_COLUMNS = ["serial_number", "activity_date", "facility_id", "facility_name", "score",
@@ -34,7 +34,8 @@ def upsert_inspections(spark: SparkSession, source: str, out: str,
     table = os.path.join(out, "current")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, table, ["serial_number"], ["recorded_at"], tag=f"{batch_id:012d}")
+        merge_latest(batch, table, ["serial_number"], ["recorded_at"], tag=f"{batch_id:012d}",
+                     compact_after=STREAM_VERSIONS)
 
     query = (cleaned.writeStream.foreachBatch(merge).outputMode("append")
              .option("checkpointLocation", os.path.join(out, "_checkpoints", "current"))

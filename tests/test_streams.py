@@ -128,6 +128,27 @@ def test_merge_writes_only_its_batch_and_compaction_keeps_the_rows(spark, scratc
     assert sorted(tuple(r) for r in got) == expected
 
 
+def test_single_writer_compacts_and_replays(spark, scratch):
+    table, keys, newest = os.path.join(scratch, "kv"), ["k"], ["at"]
+
+    def merge(batch):
+        rows = spark.createDataFrame([(batch % 3, batch), (10 + batch, batch)], "k long, at long")
+        merge_latest(rows, table, keys, newest, tag=f"{batch:04}", compact_after=3)
+
+    for batch in range(8):
+        merge(batch)
+        if batch == 1:
+            # Stands for a compaction that stopped before it was complete.
+            os.mkdir(os.path.join(table, "v0002.whole"))
+    versions = committed_versions(spark, table)
+    whole = [v for v in versions if v.endswith(".whole")]
+    assert [v[:5] for v in whole] == ["v0002", "v0004", "v0006"] and versions[-1] == "v0007"
+    merge(1)
+    assert committed_versions(spark, table) == versions
+    got = sorted(tuple(r) for r in read_current(spark, table, keys, newest).collect())
+    assert got == [(0, 6), (1, 7), (2, 5)] + [(10 + b, b) for b in range(8)]
+
+
 def _inspection(serial, recorded, score, grade, facility=" fa0000001 "):
     return (serial, T0, "Cafe", score, grade, 1, "ROUTINE", "OW1", "Owner", "ACTIVE", facility,
             "1 Main St", "TOWN", "90001", recorded)
