@@ -40,3 +40,7 @@ def test_scored_candidates_equal_joined_pairs(taste, cell_rows):
 
 def test_scored_candidates_stay_in_their_tasks(spark, sf0001):
     assert not _shuffled_pairs(movies.candidate_pair_jaccard(spark, sf0001))
+
+
+def test_universal_pairs_stay_in_their_tasks(spark, sf0001):
+    assert not _shuffled_pairs(movies.universal_candidate_user_pairs(spark, sf0001))
