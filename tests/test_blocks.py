@@ -44,3 +44,10 @@ def test_scored_candidates_stay_in_their_tasks(spark, sf0001):
 
 def test_universal_pairs_stay_in_their_tasks(spark, sf0001):
     assert not _shuffled_pairs(movies.universal_candidate_user_pairs(spark, sf0001))
+
+
+@pytest.mark.parametrize("cell_rows", [7, 4000])
+def test_nearest_candidates_equal_ranked_pairs(taste, cell_rows):
+    members, buckets = taste
+    found = lsh.nearest_candidates(buckets, members, "id", "item", 3, cell_rows)
+    assert rows_of(found) == rows_of(lsh.top_neighbors(_joined(members, buckets), "a", "b", 3))
