@@ -51,3 +51,7 @@ def test_nearest_candidates_equal_ranked_pairs(taste, cell_rows):
     members, buckets = taste
     found = lsh.nearest_candidates(buckets, members, "id", "item", 3, cell_rows)
     assert rows_of(found) == rows_of(lsh.top_neighbors(_joined(members, buckets), "a", "b", 3))
+
+
+def test_candidate_pairs_are_counted_where_they_meet(spark, sf0001):
+    assert not _shuffled_pairs(movies.candidate_user_pairs(spark, sf0001))
