@@ -55,3 +55,10 @@ def test_nearest_candidates_equal_ranked_pairs(taste, cell_rows):
 
 def test_candidate_pairs_are_counted_where_they_meet(spark, sf0001):
     assert not _shuffled_pairs(movies.candidate_user_pairs(spark, sf0001))
+
+
+def test_similar_sets_in_small_blocks(spark, taste, sf0001):
+    members, _ = taste
+    found = rows_of(lsh.similar_sets(members, "id", "item", 20, "a", "b", cell_rows=9))
+    assert found and found == rows_of(lsh.similar_sets(members, "id", "item", 20, "a", "b"))
+    assert not _shuffled_pairs(movies.exact_similar_users(spark, sf0001))
