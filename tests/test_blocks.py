@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from quarry.operators import lsh
+from quarry.operators import lsh, recommend
 from quarry.plans import movies
 from tests.oracle import rows_of
 
@@ -62,3 +62,9 @@ def test_similar_sets_in_small_blocks(spark, taste, sf0001):
     found = rows_of(lsh.similar_sets(members, "id", "item", 20, "a", "b", cell_rows=9))
     assert found and found == rows_of(lsh.similar_sets(members, "id", "item", 20, "a", "b"))
     assert not _shuffled_pairs(movies.exact_similar_users(spark, sf0001))
+
+
+def test_similar_items_in_small_blocks(taste):
+    ratings = taste[0].selectExpr("id as user_id", "item as movie_id", "double(1 + (id * 7 + item * 3) % 5) as rating")
+    found = rows_of(recommend.similar_items(ratings, 4, block_movies=40))
+    assert found and found == rows_of(recommend.similar_items(ratings, 4))
