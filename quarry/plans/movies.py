@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.operators import itemsets as fi
 from quarry.operators import lsh
 from quarry.operators import recommend as rec
-from quarry.plans._common import materialize, output_dir
+from quarry.plans._common import materialize, output_dir, spread
 from quarry.sources.sinks import write_csv, write_report
 from quarry.sources.tables import read_table
 from quarry.streaming.ratings import latest_valid_ratings
@@ -84,10 +84,21 @@ FROM c LEFT JOIN movies m USING (movie_id) ORDER BY n_users DESC, movie_id LIMIT
 """
 
 
-def approx_distinct_raters(spark: SparkSession, data_dir: str, rsd: float = 0.015) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per movie (relative error ~1.2%)."""
-    return _ratings(spark, data_dir).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+def approx_distinct_raters(spark: SparkSession, data_dir: str, rsd: float = 0.015, often_rated: int = 20_000) -> DataFrame:
+    """HyperLogLog++ estimate of distinct raters per movie (relative error ~1.2%).
+
+    A sketch takes some 7 KB, often more than a movie's ratings. So only movies with
+    ``often_rated`` ratings or more have a sketch in every task; the ratings of each other
+    movie go to one task, which holds the sketches of its own movies only.
+    """
+    ratings = _ratings(spark, data_dir).select("movie_id", "user_id")
+    often = materialize(ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+                        .filter(F.col("n") >= often_rated).select("movie_id"))
+    # ``often`` holds at most one movie for every ``often_rated`` ratings.
+    parts = (ratings.join(F.broadcast(often), "movie_id", "left_semi"),
+             spread(ratings.join(F.broadcast(often), "movie_id", "left_anti"), "movie_id", rows=1_000_000))
+    first, second = (p.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("approx_users")) for p in parts)
+    return first.unionByName(second)
 
 
 # ------------------------------------------------------------------ itemsets

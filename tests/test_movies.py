@@ -238,3 +238,14 @@ def test_universal_pairs_match_brute_force(spark, sf0001):
         if shared:
             expected.append((a, b, shared, 100 * len(rated[a] & rated[b]) / len(rated[a] | rated[b])))
     assert rows_of(q.universal_candidate_user_pairs(spark, sf0001)) == normalize(expected)
+
+
+def test_estimates_do_not_depend_on_where_sketches_are_kept(spark, sf0001):
+    few = rows_of(q.approx_distinct_raters(spark, sf0001, often_rated=1))
+    assert few == rows_of(q.approx_distinct_raters(spark, sf0001, often_rated=30)) == rows_of(
+        q.approx_distinct_raters(spark, sf0001))
+
+
+def test_tasks_grow_in_number_and_not_in_rows(spark):
+    spread = q.spread(spark.range(400), "id", rows=10)
+    assert spread.rdd.getNumPartitions() == 40 and spread.count() == 400
