@@ -65,7 +65,7 @@ def test_betweenness_small(spark):
                   ("a", "d"): round(8 / 3, 9), ("c", "f"): round(8 / 3, 9), ("b", "e"): round(11 / 3, 9)}
 
 
-@pytest.mark.parametrize("split", ["equal"])
+@pytest.mark.parametrize("split", ["equal", "paths"])
 def test_betweenness_is_the_same_by_joins(spark, split):
     in_tasks, by_joins = ({(r.u, r.v): round(r.betweenness, 9) for r in
                            graph.edge_betweenness(_grid(spark), split, 2, task_edges=n).collect()} for n in (100, 0))
