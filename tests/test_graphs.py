@@ -65,6 +65,14 @@ def test_betweenness_small(spark):
                   ("a", "d"): round(8 / 3, 9), ("c", "f"): round(8 / 3, 9), ("b", "e"): round(11 / 3, 9)}
 
 
+def test_searches_don_t_shuffle_their_levels(spark):
+    found = graph.bfs_levels(_grid(spark))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("Exchange") and "Join" not in plan[:plan.index("Exchange")]
+    by_joins = graph.bfs_levels(_grid(spark), task_edges=0)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, by_joins.collect()))
+
+
 @pytest.mark.parametrize("split", ["equal", "paths"])
 def test_betweenness_is_the_same_by_joins(spark, split):
     in_tasks, by_joins = ({(r.u, r.v): round(r.betweenness, 9) for r in
