@@ -73,6 +73,13 @@ def test_sampled_betweenness_is_exact_with_all_sources(spark, sf001):
     assert rows_of(friends.sampled_edge_betweenness(spark, sf001).select("u", "v", "betweenness")) == exact
 
 
+def test_sampled_betweenness_searches_inside_tasks(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y")], "u string, v string")
+    found = graph.sampled_edge_betweenness(edges)
+    assert "MapInArrow" in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.u, r.v): r.betweenness for r in found.collect()} == {("a", "b"): 2, ("b", "c"): 2, ("x", "y"): 1}
+
+
 def test_sampled_betweenness_error(spark):
     rng = random.Random(1)
     _, edges = _edges(spark, [(f"p{i:03}", f"p{rng.randrange(max(0, i - 30), i):03}")
