@@ -249,3 +249,9 @@ def test_estimates_do_not_depend_on_where_sketches_are_kept(spark, sf0001):
 def test_tasks_grow_in_number_and_not_in_rows(spark):
     spread = q.spread(spark.range(400), "id", rows=10)
     assert spread.rdd.getNumPartitions() == 40 and spread.count() == 400
+
+
+def test_ratings_are_dealt_out_before_they_are_combined(spark, sf0001):
+    for job in (q.movie_genre_rating_profile,):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" not in plan[plan.rindex("REPARTITION_BY_NUM"):]
