@@ -252,6 +252,12 @@ def test_tasks_grow_in_number_and_not_in_rows(spark):
 
 
 def test_ratings_are_dealt_out_before_they_are_combined(spark, sf0001):
-    for job in (q.movie_genre_rating_profile,):
+    for job in (q.movie_genre_rating_profile, q._cells):
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "HashAggregate" not in plan[plan.rindex("REPARTITION_BY_NUM"):]
+
+
+def test_refit_sums_the_cells_of_a_user_in_one_task(spark, sf0001):
+    plan = q.als_user_refit(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    sums = plan[:plan.index("Join")]
+    assert "REPARTITION_BY_NUM" in sums and sums.rindex("HashAggregate") < sums.index("Exchange")
