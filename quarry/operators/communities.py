@@ -5,12 +5,15 @@ Edges are distinct (u, v) with u < v, as ``operators.graph.undirected_edges`` gi
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import both_directions, connected_components
+from quarry.operators.graph import both_directions, components_in_tasks, connected_components
 from quarry.operators.pairs import pairs_within_groups
 from quarry.session import run_dir
 
@@ -29,7 +32,7 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def communities(edges: DataFrame) -> DataFrame:
+def communities(edges: DataFrame, task_edges: int = 1_000_000) -> DataFrame:
     """(person, community, size): communities joined as long as modularity rises.
 
     At first every person is a community. Joining two raises modularity when
@@ -37,11 +40,62 @@ def communities(edges: DataFrame) -> DataFrame:
     community chooses the neighbour with the greatest gain, ties to the smaller label,
     and two that choose each other join; a community's label is its smallest member.
 
+    Communities never leave their component, so components travel to tasks, which run all
+    rounds. Those of more than ``task_edges`` edges are joined by rounds of Spark joins.
+    """
+    total = edges.count()
+    name = edges.schema["u"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [b for b in batches if b.num_rows]
+        if rows:
+            yield _grown(pa.Table.from_batches(rows), total)
+
+    small, large = components_in_tasks(edges, task_edges)
+    found = small.mapInArrow(run, f"person {name}, community {name}, size long")
+    return found if large is None else found.union(_joined_communities(large, total))
+
+
+def _grown(edges: pa.Table, total: int) -> pa.RecordBatch:
+    """The communities of whole components with the given edges, in a graph of ``total`` edges."""
+    ends = pa.chunked_array([*edges["u"].chunks, *edges["v"].chunks]).combine_chunks()
+    names = ends.unique()
+    names = names.take(pa.compute.sort_indices(names))
+    # People are numbered in the order of their names, so the smaller number is the smaller label.
+    at = pa.compute.index_in(ends, names).to_numpy().astype(np.int64)
+    u, v = at[:edges.num_rows], at[edges.num_rows:]
+    n, degree, label = np.ones(len(u), np.int64), np.bincount(at), np.arange(len(names))
+    while True:
+        gain = 2 * total * n - degree[u] * degree[v]
+        good = gain > 0
+        x, y = np.concatenate((u[good], v[good])), np.concatenate((v[good], u[good]))
+        order = np.lexsort((y, -np.tile(gain[good], 2), x))
+        first = order[np.unique(x[order], return_index=True)[1]]
+        chosen = np.full(len(names), -1)
+        chosen[x[first]] = y[first]
+        old = x[first][(chosen[y[first]] == x[first]) & (y[first] < x[first])]
+        if not len(old):
+            break
+        now = np.arange(len(names))
+        now[old] = chosen[old]
+        np.add.at(degree, now[old], degree[old])
+        label, u, v = now[label], now[u], now[v]
+        apart = u != v
+        pairs, where = np.unique(np.minimum(u, v)[apart] * len(names) + np.maximum(u, v)[apart], return_inverse=True)
+        between = np.zeros(len(pairs), np.int64)
+        np.add.at(between, where, n[apart])
+        u, v, n = pairs // len(names), pairs % len(names), between
+    return pa.RecordBatch.from_arrays([names, names.take(pa.array(label)), pa.array(np.bincount(label)[label])],
+                                      ["person", "community", "size"])
+
+
+def _joined_communities(edges: DataFrame, total: int) -> DataFrame:
+    """``communities`` by joins, for whole components of a graph of ``total`` edges.
+
     A round works on the contracted graph, one row per pair of communities with an edge
     between them, so it shrinks as communities grow. Only labels that joined are kept from
     each round; the people come in at the end, as components of these.
     """
-    total = edges.count()
     kind = "long" if total <= _LONG_GAIN_EDGES else "decimal(38,0)"
     between = _stored(edges.select("u", "v", F.lit(1).cast(kind).alias("n")))
     people = both_directions(edges).groupBy(F.col("x").alias("label")).agg(F.count(F.lit(1)).cast(kind).alias("degree"))

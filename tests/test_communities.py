@@ -52,6 +52,15 @@ def test_two_triangles_are_two_communities(spark):
     assert communities.communities(edges.limit(0)).count() == 0
 
 
+def test_communities_grow_inside_tasks_as_by_joins(spark, sf001):
+    edges = friends._edges(spark, sf001)
+    found = communities.communities(edges)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "communities-" not in plan
+    by_joins = communities.communities(edges, task_edges=20)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, by_joins.collect()))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_suggestions_match_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
