@@ -7,6 +7,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.operators import itemsets, lsh, recommend
@@ -63,6 +64,19 @@ def test_best_unrated_equal_the_full_grid(spark, block):
     assert all(math.isclose(r.rating, 0.49 + 4.61 * np.dot(r.user_features, r.movie_features)) for r in rows)
 
 
+def test_movies_below_the_best_of_the_head_are_passed_over():
+    head = np.array([1, 2, 3]), np.array([[3.0, 0.0], [2.0, 0.0], [1.0, 0.0]])
+    users = pa.RecordBatch.from_pydict({"user_id": [7, 8], "features": [[1.0, 0.0], [1.0, 0.0]], "rated": [[9], [1, 2]]})
+
+    def found(ids, factors):
+        search = recommend._best_of_block(np.array(ids), np.array(factors), head, 2)
+        return [(r["user_id"], r["movie_id"]) for b in search([users]) for r in b.to_pylist()]
+
+    # User 7 has two better ones in the head; user 8 has rated those, so any movie may count.
+    assert found([5, 6], [[1.5, 0.0], [0.5, 0.0]]) == [(8, 5), (8, 6)]
+    assert found([5, 6], [[2.5, 0.0], [0.5, 0.0]]) == [(7, 5), (8, 5), (8, 6)]
+
+
 def test_closed_sets(spark):
     baskets = [{1, 2, 3}, {1, 2, 3}, {1, 2}, {3}]
     members = spark.createDataFrame([(b, i) for b, own in enumerate(baskets) for i in own], "basket long, item long")
